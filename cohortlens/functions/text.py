@@ -75,4 +75,4 @@ def display_name_from_key(key: Column) -> Column:
 
 def format_4(c: Column) -> Column:
     """A metric with four decimals, ``nan`` when it is null."""
-    return F.coalesce(F.format_string("%.4f", c), F.lit("nan"))
+    return F.when(c.isNull() | F.isnan(c), F.lit("nan")).otherwise(F.format_string("%.4f", c))
