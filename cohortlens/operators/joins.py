@@ -1,0 +1,31 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key table shipped to every executor (rows); beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs first, so the decision rests on the measured size, not an
+    estimate; a larger table stays a normal (shuffled) join side, where
+    adaptive execution still splits skewed partitions.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def known_keys(keys: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
+    """Distinct values of ``keys[key]`` with a flag telling whether ``reference`` has them.
+
+    Collapsing the key column first keeps a key that owns a large share of
+    the rows from landing whole in one join task.
+    """
+    distinct = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    ref = reference.select(F.col(ref_key).alias("_k")).distinct().withColumn("_known", F.lit(True))
+    return distinct.join(ref, "_k", "left").select(F.col("_k").alias(key), F.coalesce("_known", F.lit(False)).alias("known"))
