@@ -83,6 +83,19 @@ def latest_vitals_long(observations: DataFrame, vitals=VITALS) -> DataFrame:
     )
 
 
+def latest_observations(observations: DataFrame) -> DataFrame:
+    """Latest usable reading of every measurement per patient, with the pair's reading count.
+
+    The general form of the latest-vitals step: any measurement name, as
+    stored.  DATE and VALUE are the winner's, as stored.
+    """
+    readings = usable_readings(observations)
+    winner = F.max_by(F.struct("DATE", "VALUE"), reading_rank(F.col("DATE"), F.col("VALUE")))
+    return readings.groupBy("PATIENT", "DESCRIPTION").agg(
+        winner.alias("w"), F.count(F.lit(1)).alias("n_readings")
+    ).select("PATIENT", "DESCRIPTION", F.col("w.DATE").alias("DATE"), F.col("w.VALUE").alias("VALUE"), "n_readings")
+
+
 def vital_number(value: Column, name: str) -> Column:
     """A winning vital value as a double; text that is not a number fails the job."""
     trimmed = trim_ws(value)

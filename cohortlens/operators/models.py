@@ -65,6 +65,7 @@ def make_classifier(spec: ModelSpec, n_slots: int, weight_sum: float, *, num_tre
             **common, weightCol="weight", numTrees=num_trees or 200, maxDepth=30, maxBins=DEFAULT_BINS,
             featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(max(n_slots, 1)))))),
             minInstancesPerNode=1, impurity="gini", bootstrap=True, seed=seed,
+            cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
         )
     if spec.key == BOOSTED.key:
         return GBTClassifier(
@@ -86,8 +87,20 @@ class FittedModel:
         return self.pipeline.stages[STAGE_NAMES.index(name)]
 
 
+def spread(train: DataFrame) -> DataFrame:
+    """Training rows over at least as many partitions as the session has cores.
+
+    A small training set is often coalesced to one partition upstream, which
+    would leave every pass of the iterative learners to a single task.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = train.rdd.getNumPartitions()
+    return train if parts >= cores else train.repartition(cores)
+
+
 def fit_model(train: DataFrame, spec: ModelSpec, **sizes) -> FittedModel:
     """Fit preparation, class weights and classifier, in order, on the training rows."""
+    train = spread(train)
     prep_model = FeaturePreparation().fit(train)
     n_slots = len(prep_model.slot_names())
     counts = class_counts(train, "label")

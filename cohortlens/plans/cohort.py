@@ -34,6 +34,11 @@ def latest_vitals_long(spark: SparkSession, root: str) -> DataFrame:
     return feat.latest_vitals_long(load(spark, root, "observations"))
 
 
+def latest_observations_all(spark: SparkSession, root: str) -> DataFrame:
+    """Latest usable value of every measurement per patient."""
+    return feat.latest_observations(load(spark, root, "observations"))
+
+
 def vitals_wide(spark: SparkSession, root: str) -> DataFrame:
     """One row per observed patient, one numeric column per vital."""
     return feat.vitals_wide(load(spark, root, "observations"))
