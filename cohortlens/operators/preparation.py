@@ -34,6 +34,8 @@ CATEGORICAL_FEATURES = ("GENDER", "RACE")
 
 def fit_numeric_statistics(df: DataFrame, columns) -> list[dict]:
     """Per numeric column with a value: present count, fill (mean), std after filling, scale."""
+    if not columns:
+        return []
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -52,6 +54,8 @@ def fit_numeric_statistics(df: DataFrame, columns) -> list[dict]:
 
 def fit_categories(df: DataFrame, columns) -> list[tuple[str, str | None]]:
     """Category slots: each column's distinct values by code point, then its null slot if any."""
+    if not columns:
+        return []
     cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
     seen = df.select(F.inline(cells)).distinct().collect()
     slots = []
