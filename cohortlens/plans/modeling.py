@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cohortlens.operators.features import DEFAULT_AS_OF, mortality_label
 from cohortlens.operators.preparation import FeaturePreparation, balanced_weights, class_counts
 from cohortlens.plans.cohort import patient_features
 from cohortlens.plans.common import load
+from cohortlens.plans.store import compare_models
 from cohortlens.sources.store import write_text_object
 from cohortlens.sources.workspace import new_work_dir
 
@@ -136,6 +139,22 @@ def mortality_boosted_trees(spark: SparkSession, root: str, store_root: str | No
     return _train_one(spark, root, ml.BOOSTED, store_root)
 
 
+def mortality_model_suite(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Train, evaluate and publish all three models on one shared split, then compare them.
+
+    The split is computed and checkpointed once and every model trains on the
+    same training rows and is scored on the same test rows; each model's
+    outputs go to its folder of the store, and the comparison of the store
+    (``comparison/metrics_comparison.csv``) is written over the summaries the
+    three models just published.  Returns one metrics row per model.
+    """
+    store_root = store_root or new_work_dir(spark, "artifact-store")
+    split = split_features(spark, root)
+    results = [train_and_evaluate(spark, split, spec, store_root) for spec in ml.MODELS.values()]
+    compare_models(spark, store_root)
+    return reduce(DataFrame.unionByName, results)
+
+
 def score_all_patients(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Score every patient with each of the three models (fitted on training rows) and write the table."""
     out_path = out_path or new_work_dir(spark, "patient-scores")

@@ -87,3 +87,19 @@ def test_pipeline_round_trip_keeps_named_stages(spark):
     stages = modeling.fitted_preparation_model(spark, data_dir("sf0.001")).orderBy("stage").collect()
     assert [r["name"] for r in stages] == list(ml.STAGE_NAMES)
     assert stages[0]["rows_scored"] == 21
+
+
+def test_model_suite_shares_split_and_compares_its_store(spark, tmp_path):
+    store_root = str(tmp_path / "suite-store")
+    rows = {r["model"]: r for r in modeling.mortality_model_suite(spark, data_dir("sf0.001"), store_root).collect()}
+    assert sorted(rows) == ["Logistic Regression", "Random Forest", "XGBoost"]
+    assert {r["n_test"] for r in rows.values()} == {21}
+    for r in rows.values():
+        assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == r["n_test"]
+    csv = spark.read.csv(f"{store_root}/comparison/metrics_comparison.csv", header=True).collect()
+    assert sorted(c["Model"] for c in csv) == sorted(rows)
+    for c in csv:
+        r = rows[c["Model"]]
+        for column, metric in (("Accuracy", "accuracy"), ("Precision", "precision"), ("Recall", "recall"),
+                               ("F1 Score", "f1")):
+            assert float(c[column]) == pytest.approx(r[metric], abs=5e-5)
