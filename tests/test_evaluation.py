@@ -1,5 +1,6 @@
 """Evaluation on a small hand-made set with a tie across classes and a score on the threshold."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,63 @@ def test_summary_text(spark):
     text = df.select(ev.summary_text(*[F.col(c) for c in df.columns]).alias("t")).first()["t"]
     assert text == ("Model: XGBoost\nAccuracy:  0.7500\nPrecision: 0.6667\nRecall:    0.8000\n"
                     "F1 Score:  0.7273\nAUC:       nan\n")
+
+
+def brute_roc(rows, drop_intermediate=True):
+    """ROC points by definition: cumulative (fp, tp) at each distinct score, highest first."""
+    pts = []
+    for s in sorted({s for _, s in rows}, reverse=True):
+        pts.append((sum(1 for y, t in rows if t >= s and y == 0), sum(1 for y, t in rows if t >= s and y == 1)))
+    def step(a, b):
+        return b[0] - a[0], b[1] - a[1]
+
+    if drop_intermediate and len(pts) > 2:
+        inner = [i for i in range(1, len(pts) - 1) if step(pts[i - 1], pts[i]) != step(pts[i], pts[i + 1])]
+        pts = [pts[i] for i in [0, *inner, len(pts) - 1]]
+    return [(0, 0), *pts]
+
+
+def brute_auc(rows):
+    """Share of (positive, negative) pairs ranked right, ties counting one half."""
+    pos = [s for y, s in rows if y == 1]
+    neg = [s for y, s in rows if y == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1024])
+def test_roc_and_auc_match_brute_force_on_tied_groups(spark, buckets):
+    rng = np.random.default_rng(5)
+    groups = {}
+    for g, n in enumerate([1, 2, 40, 300]):
+        labels = rng.integers(0, 2, n)
+        # Scores rounded to two decimals so that many rows tie, within and across classes.
+        scores = np.round(np.clip(rng.normal(0.35 + 0.3 * labels, 0.2), 0, 1), 2)
+        groups[g] = [(int(y), float(s)) for y, s in zip(labels, scores)]
+    df = spark.createDataFrame([(g, y, s) for g, rows in groups.items() for y, s in rows], "g int, label int, score double")
+    curve = ev.roc_curve(df, ["g"], n_buckets=buckets).collect()
+    full = ev.roc_curve(df, ["g"], drop_intermediate=False, n_buckets=buckets).collect()
+    auc = {r["g"]: r["auc"] for r in ev.roc_auc(df, ["g"]).collect()}
+    for g, rows in groups.items():
+        got = [(r["fp"], r["tp"]) for r in sorted((r for r in curve if r["g"] == g), key=lambda r: r["point"])]
+        assert got == brute_roc(rows), g
+        assert len([r for r in full if r["g"] == g]) == len({s for _, s in rows}) + 1
+        if {y for y, _ in rows} == {0, 1}:
+            assert auc[g] == pytest.approx(brute_auc(rows), abs=1e-12)
+        else:
+            assert auc[g] is None
+
+
+def test_auc_matches_mllib_evaluator_without_binning(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(11)
+    labels = rng.integers(0, 2, 500)
+    scores = np.round(rng.random(500) * 0.5 + 0.4 * labels, 3)
+    df = spark.createDataFrame([(0, int(y), float(s)) for y, s in zip(labels, scores)], "g int, label int, score double")
+    ours = ev.roc_auc(df, ["g"]).first()["auc"]
+    raw = df.select(F.col("label").cast("double").alias("label"),
+                    array_to_vector(F.array(-F.col("score"), F.col("score"))).alias("raw"))
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", numBins=0).evaluate(raw)
+    assert ours == pytest.approx(mllib, abs=1e-12)
