@@ -176,8 +176,12 @@ def roc_curve(df: DataFrame, by: Sequence[str], label: str = "label", score: str
     it equals the step out of it in both counts (it lies on a straight
     segment).  Point 0 is the prepended ``(0, 0)`` with a null threshold.
     Columns: ``point``, ``threshold``, ``fp``, ``tp``, ``fpr``, ``tpr``.
+
+    The per-score step table feeds four branches of the plan; it is
+    checkpointed once (to the session's checkpoint folder) so the scored rows
+    are read and aggregated once, not once per branch.
     """
-    steps = score_steps(df, by, label, score, n_buckets)
+    steps = score_steps(df, by, label, score, n_buckets).checkpoint()
     if drop_intermediate:
         heads = steps.groupBy(*by, "_b").agg(F.max_by(F.struct("dp", "dn"), F.col(score)).alias("head"))
         across = Window.partitionBy(*by).orderBy("_b")
