@@ -8,21 +8,26 @@ a prediction is 1 when its score is above 0.5, and any 0/0 gives 0.
 Counts come from one aggregate with map-side partial aggregation, so a run
 holding a large share of the rows costs no more than any other.  The exact
 ROC needs a running total in descending score order; it first collapses
-tied scores, then runs the window inside ordered score buckets (see
-``ordering.running_totals``) rather than over a whole run in one task.
+tied scores, then runs the window inside ordered score buckets cut at
+quantiles of the distinct scores (see ``ordering.running_totals``) rather
+than over a whole run in one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import format_4
 from cohortlens.operators.ordering import running_totals
+from cohortlens.sources.workspace import staged
 
 ROC_BUCKETS = 1024
+MIN_BUCKET_ROWS = 20_000
 AUC_BINS = 1000
 LOG_LOSS_EPS = 1e-15
 
@@ -130,16 +135,42 @@ def _score_bucket(score: Column, n_buckets: int) -> Column:
     return (F.lit(n_buckets - 1) - clipped).cast("int")
 
 
+def score_buckets(counts: DataFrame, score: str, n_buckets: int, min_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
+    """Add ``_b``: ordered buckets holding about equal numbers of distinct scores, highest scores in 0.
+
+    Bucket bounds are approximate quantiles of the distinct scores (at most
+    ``n_buckets - 1`` numbers reach the driver), so scores crowded into a
+    narrow range still spread over many buckets; every score of a bucket is
+    above every score of the next one, which is all the running totals need.
+    The table gets one bucket per ``min_rows`` rows, at most ``n_buckets``.
+    """
+    n_buckets = min(n_buckets, -(-counts.count() // max(min_rows, 1)))
+    if n_buckets <= 1:
+        return counts.withColumn("_b", F.lit(0))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = counts.agg(F.percentile_approx(F.col(score).cast("double"), probs, 10 * n_buckets)).first()[0]
+    splits = sorted({float(b) for b in bounds or [] if b is not None and not math.isnan(b)})
+    if not splits:
+        return counts.withColumn("_b", F.lit(0))
+    asc = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_score_d", outputCol="_asc",
+                     handleInvalid="keep")
+    out = asc.transform(counts.withColumn("_score_d", F.col(score).cast("double")))
+    return out.withColumn("_b", (F.lit(len(splits)) - F.col("_asc")).cast("int")).drop("_score_d", "_asc")
+
+
 def score_steps(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",
-                n_buckets: int = ROC_BUCKETS) -> DataFrame:
+                n_buckets: int = ROC_BUCKETS, min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
     """One row per group and distinct score, highest first, with running counts.
 
     Columns: ``dp``/``dn`` (positives/negatives at this score), ``tp``/``fp``
     (rows with score >= this one), ``P``/``N`` (group totals) and ``_b``.
+    The collapsed per-score counts are written once: the bucket bounds and
+    the running totals both read them.
     """
-    steps = df.groupBy(*by, score).agg(
+    counts = staged(df.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("dp"), F.count_if(F.col(label) == 0).alias("dn")
-    ).withColumn("_b", _score_bucket(F.col(score), n_buckets))
+    ), "score-counts")
+    steps = score_buckets(counts, score, n_buckets, min_bucket_rows)
     cum = running_totals(steps, by, "_b", [F.col(score).desc()], ["dp", "dn"])
     return (
         cum.withColumnRenamed("cum_dp", "tp").withColumnRenamed("cum_dn", "fp")
@@ -169,7 +200,8 @@ def roc_auc(df: DataFrame, by: Sequence[str], carry: Sequence[str] = (), label:
 
 
 def roc_curve(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",
-              drop_intermediate: bool = True, n_buckets: int = ROC_BUCKETS) -> DataFrame:
+              drop_intermediate: bool = True, n_buckets: int = ROC_BUCKETS,
+              min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
     """Exact ROC points per group: one point per distinct score, highest first.
 
     With ``drop_intermediate`` an interior point is dropped when the step into
@@ -177,11 +209,11 @@ def roc_curve(df: DataFrame, by: Sequence[str], label: str = "label", score: str
     segment).  Point 0 is the prepended ``(0, 0)`` with a null threshold.
     Columns: ``point``, ``threshold``, ``fp``, ``tp``, ``fpr``, ``tpr``.
 
-    The per-score step table feeds four branches of the plan; it is
-    checkpointed once (to the session's checkpoint folder) so the scored rows
-    are read and aggregated once, not once per branch.
+    The step table feeds four branches of the plan, so it is written once
+    and read back; the scored rows are read and aggregated once, not once
+    per branch.
     """
-    steps = score_steps(df, by, label, score, n_buckets).checkpoint()
+    steps = staged(score_steps(df, by, label, score, n_buckets, min_bucket_rows), "roc-steps")
     if drop_intermediate:
         heads = steps.groupBy(*by, "_b").agg(F.max_by(F.struct("dp", "dn"), F.col(score)).alias("head"))
         across = Window.partitionBy(*by).orderBy("_b")

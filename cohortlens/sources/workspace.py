@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/cohortlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh work folder and return it read back.
+
+    A table that several branches of a plan read is computed once this way
+    (``DataFrame.checkpoint`` computes it twice, once to count and once to
+    write), its reads are pruned to the columns each branch needs, and the
+    lineage ends at the written files, so a lost executor costs a re-read,
+    not a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -39,9 +39,9 @@ def test_classification_report(scored):
 
 @pytest.mark.parametrize("buckets", [1, 3, 1024])
 def test_roc_curve_and_auc(scored, buckets):
-    curve = ev.roc_curve(scored, ["run_id"], n_buckets=buckets).orderBy("point").collect()
+    curve = ev.roc_curve(scored, ["run_id"], n_buckets=buckets, min_bucket_rows=1).orderBy("point").collect()
     assert [(r["fp"], r["tp"]) for r in curve] == [(0, 0), (0, 1), (0, 3), (1, 4), (2, 4), (2, 5), (7, 5)]
-    full = ev.roc_curve(scored, ["run_id"], drop_intermediate=False, n_buckets=buckets).count()
+    full = ev.roc_curve(scored, ["run_id"], drop_intermediate=False, n_buckets=buckets, min_bucket_rows=1).count()
     assert full == 12
     auc = ev.roc_auc(scored, ["run_id"]).first()["auc"]
     assert auc == pytest.approx(0.928571, abs=1e-6)
@@ -99,8 +99,8 @@ def test_roc_and_auc_match_brute_force_on_tied_groups(spark, buckets):
         scores = np.round(np.clip(rng.normal(0.35 + 0.3 * labels, 0.2), 0, 1), 2)
         groups[g] = [(int(y), float(s)) for y, s in zip(labels, scores)]
     df = spark.createDataFrame([(g, y, s) for g, rows in groups.items() for y, s in rows], "g int, label int, score double")
-    curve = ev.roc_curve(df, ["g"], n_buckets=buckets).collect()
-    full = ev.roc_curve(df, ["g"], drop_intermediate=False, n_buckets=buckets).collect()
+    curve = ev.roc_curve(df, ["g"], n_buckets=buckets, min_bucket_rows=1).collect()
+    full = ev.roc_curve(df, ["g"], drop_intermediate=False, n_buckets=buckets, min_bucket_rows=1).collect()
     auc = {r["g"]: r["auc"] for r in ev.roc_auc(df, ["g"]).collect()}
     for g, rows in groups.items():
         got = [(r["fp"], r["tp"]) for r in sorted((r for r in curve if r["g"] == g), key=lambda r: r["point"])]
@@ -125,3 +125,14 @@ def test_auc_matches_mllib_evaluator_without_binning(spark):
                     array_to_vector(F.array(-F.col("score"), F.col("score"))).alias("raw"))
     mllib = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", numBins=0).evaluate(raw)
     assert ours == pytest.approx(mllib, abs=1e-12)
+
+
+def test_score_buckets_spread_crowded_scores(spark):
+    # Distinct scores all within a width of 1e-4, the case where equal-width buckets put everything in one bucket.
+    df = spark.range(20000).select((F.lit(0.3) + F.col("id") * 5e-9).alias("score"))
+    sizes = [r["count"] for r in ev.score_buckets(df, "score", 16, min_rows=1).groupBy("_b").count().collect()]
+    assert sum(sizes) == 20000
+    assert len(sizes) >= 12 and max(sizes) <= 3 * 20000 / 16
+    ordered = ev.score_buckets(df, "score", 16, min_rows=1).groupBy("_b").agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
+    spans = sorted((r["_b"], r["lo"], r["hi"]) for r in ordered.collect())
+    assert all(prev[1] > nxt[2] for prev, nxt in zip(spans, spans[1:]))
