@@ -103,3 +103,29 @@ def test_model_suite_shares_split_and_compares_its_store(spark, tmp_path):
         for column, metric in (("Accuracy", "accuracy"), ("Precision", "precision"), ("Recall", "recall"),
                                ("F1 Score", "f1")):
             assert float(c[column]) == pytest.approx(r[metric], abs=5e-5)
+
+
+def test_boosted_importances_rank_every_slot(spark):
+    root = data_dir("sf0.001")
+    imp = modeling.boosted_feature_importances(spark, root).orderBy("rank").collect()
+    assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
+    assert all(r["importance"] >= 0 for r in imp)
+    assert [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
+    assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
+    split = modeling.split_features(spark, root).where(~F.col("is_test"))
+    assert sorted(r["feature"] for r in imp) == sorted(ml.fit_model(split, ml.LOGISTIC).slot_names)
+
+
+def test_test_set_predictions_cover_the_shared_test_split(spark):
+    from cohortlens.plans import cohort
+
+    root = data_dir("sf0.001")
+    preds = modeling.test_set_predictions(spark, root).collect()
+    test_ids = sorted(r["Id"] for r in cohort.train_test_split(spark, root).where("is_test").collect())
+    by_model = {}
+    for r in preds:
+        by_model.setdefault(r["model"], []).append(r["Id"])
+    assert sorted(by_model) == sorted(ml.MODELS)
+    for ids in by_model.values():
+        assert sorted(ids) == test_ids
+    assert all(0.0 <= r["score"] <= 1.0 and r["prediction"] == int(r["score"] > 0.5) for r in preds)

@@ -90,3 +90,18 @@ def test_publish_then_compare_round_trip(spark, scratch_dir):
     parsed = cmp.parse_summaries(cmp.readable_summaries(listing, folder_summaries=True))
     for r in parsed.where("name = 'Accuracy'").collect():
         assert r["value_num"] is not None
+
+
+def test_comparison_csv_reads_back_as_the_table(spark):
+    root = data_dir("sf0.01")
+    table = store.model_comparison(spark, root).drop("model_key").collect()
+    back = store.compare_stored_models(spark, root).collect()
+    assert len(back) == len(table) and list(back[0].asDict()) == list(table[0].asDict())
+    for want, got in zip(table, back):
+        for name, value in want.asDict().items():
+            if value is None:
+                assert got[name] is None, name
+            elif isinstance(value, float):
+                assert float(got[name]) == pytest.approx(value, rel=1e-12), name
+            else:
+                assert got[name] == str(value), name
