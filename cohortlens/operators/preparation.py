@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 NUMERIC_FEATURES = ("AGE", "bmi", "systolic_bp", "diastolic_bp", "heart_rate")
 CATEGORICAL_FEATURES = ("GENDER", "RACE")
+# Most one-hot slots the estimator builds; the vocabulary is held on the driver.
+MAX_CATEGORY_SLOTS = 10_000
 
 
 def fit_numeric_statistics(df: DataFrame, columns) -> list[dict]:
@@ -57,7 +59,12 @@ def fit_categories(df: DataFrame, columns) -> list[tuple[str, str | None]]:
     if not columns:
         return []
     cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
-    seen = df.select(F.inline(cells)).distinct().collect()
+    seen = df.select(F.inline(cells)).distinct().limit(MAX_CATEGORY_SLOTS + 1).collect()
+    if len(seen) > MAX_CATEGORY_SLOTS:
+        raise ValueError(
+            f"categorical columns {list(columns)} have more than {MAX_CATEGORY_SLOTS} distinct values; "
+            "one-hot slots are meant for low-cardinality columns such as GENDER and RACE"
+        )
     slots = []
     for c in columns:
         values = [r["v"] for r in seen if r["c"] == c]

@@ -159,3 +159,13 @@ def test_running_totals_across_many_buckets(spark):
         k = r["v"] // 3
         assert r["cum_one"] == k + 1
         assert r["cum_v"] == sum(range(int(r["g"]), int(r["v"]) + 1, 3))
+
+
+def test_high_cardinality_category_is_refused(spark, monkeypatch):
+    from cohortlens.operators import preparation
+
+    monkeypatch.setattr(preparation, "MAX_CATEGORY_SLOTS", 5)
+    df = spark.range(50).selectExpr("cast(id as string) as GENDER", "'x' as RACE")
+    with pytest.raises(ValueError, match="more than 5 distinct values"):
+        preparation.fit_categories(df, ["GENDER", "RACE"])
+    assert len(preparation.fit_categories(df.limit(3), ["GENDER", "RACE"])) == 4
