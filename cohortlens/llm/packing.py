@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import arrays
+from cohortlens.sources.workspace import staged
 
 LENGTHS = (512, 1024, 2048, 4096)
 #: Cost of one more sequence, in tokens, on top of its length.
@@ -75,6 +76,8 @@ def pack(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     ``GROUP`` by a hash, each packed by itself, longest pieces first.
     """
     lengths = tuple(sorted(lengths))
+    # Counting tokens may be the costly part, and both steps below need them.
+    documents = staged(documents.select("doc_id", "n_tokens"), "token-counts")
     most = F.lit(lengths[-1]).cast("long")
     pieces = (
         documents.where("n_tokens > 0")
