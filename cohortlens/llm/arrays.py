@@ -34,7 +34,8 @@ _CODES = np.arange(0x110000)
 _VALUES = mixed(_CODES + 1)
 _LOWERED = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint32)
 _WHITE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
-_powers = {}
+del _CODES
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:

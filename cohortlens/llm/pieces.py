@@ -18,7 +18,7 @@ import numpy as np
 from cohortlens.llm import arrays
 
 #: Distinct pieces that a task remembers; beyond, it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 _LETTER, _NUMBER, _OTHER, _WHITE, _END = range(5)
 #: White space besides the Unicode separators (category Z).
 _CONTROL_SPACE = (9, 10, 11, 12, 13, 0x85)

@@ -28,17 +28,24 @@ from cohortlens.llm import arrays
 from cohortlens.llm.pieces import PieceTable, byte_letters, special_strings
 
 _NONE = -1
+#: A change in the number of tokens, which is less than a token is long, as a positive number.
+_BITS = 12
+_ZERO, _MASK = 1 << 11, (1 << 12) - 1
 
 
 class TokenTransducer:
-    """Counts the tokens of a piece, one transition a byte."""
+    """Counts the tokens of a piece, one transition a byte.
+
+    Pairs and triples are kept as single integers: a worker holds hundreds of
+    thousands of them.
+    """
 
     def __init__(self, tokenizer_json: str):
         letters = byte_letters()
-        numbers = {letter: byte for letter, byte in letters.items()}
+        numbers = dict(letters)
         self.parts: list[tuple[int, int]] = [(_NONE, _NONE)] * 256
         self.joined: dict[tuple[int, int], int] = {}
-        self.next_node: dict[tuple[int, int], int] = {}
+        self.next_node: dict[int, int] = {}
         self.token_at: list[int] = [_NONE]
         self.open: list[bool] = [False]
         for byte in range(256):
@@ -50,24 +57,28 @@ class TokenTransducer:
             if number == len(self.parts):
                 self.parts.append(pair)
                 self._add(bytes(letters[x] for x in left + right), number)
-        self.states: dict[tuple, int] = {}
-        self.contents: list[tuple] = []
-        self.moves: dict[int, tuple[int, int]] = {}
-        self.borders: dict[tuple[int, int], bool] = {}
-        self.start = self._state(((0, _NONE, 0),))
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all compiled states."""
+        self.states: dict[tuple[int, ...], int] = {}
+        self.contents: list[tuple[int, ...]] = []
+        self.moves: dict[int, int] = {}
+        self.borders: dict[int, bool] = {}
+        self.start = self._state((_packed(0, _NONE, 0),))
 
     def _add(self, token: bytes, number: int) -> None:
         node = 0
         for byte in token:
             self.open[node] = True
-            following = self.next_node.setdefault((node, byte), len(self.token_at))
+            following = self.next_node.setdefault(node << 8 | byte, len(self.token_at))
             if following == len(self.token_at):
                 self.token_at.append(_NONE)
                 self.open.append(False)
             node = following
         self.token_at[node] = number
 
-    def _state(self, content: tuple) -> int:
+    def _state(self, content: tuple[int, ...]) -> int:
         number = self.states.setdefault(content, len(self.contents))
         if number == len(self.contents):
             self.contents.append(content)
@@ -79,7 +90,8 @@ class TokenTransducer:
         Merges are undone from the latest on. At each moment the parts that
         then met must not form a token earlier than the merge just undone.
         """
-        known = self.borders.get((left, right))
+        key = left << 32 | right
+        known = self.borders.get(key)
         if known is not None:
             return known
         a, b, before, holds = left, right, len(self.parts), True
@@ -93,14 +105,15 @@ class TokenTransducer:
                 before, a = a, self.parts[a][1]
             else:
                 before, b = b + 1, self.parts[b][0]
-        self.borders[left, right] = holds
+        self.borders[key] = holds
         return holds
 
-    def _compile(self, state: int, byte: int) -> tuple[int, int]:
+    def _compile(self, state: int, byte: int) -> int:
         last = change = None
         going = []
-        for node, before, count in self.contents[state]:
-            node = self.next_node.get((node, byte))
+        for packed in self.contents[state]:
+            node, before, count = _unpacked(packed)
+            node = self.next_node.get(node << 8 | byte)
             if node is None:
                 continue
             token = self.token_at[node]
@@ -108,31 +121,40 @@ class TokenTransducer:
                 last, change = token, count + 1
             if self.open[node]:
                 going.append((node, before, count))
-        content = (*((node, before, count - change) for node, before, count in going), (0, last, 0))
-        move = self._state(content), change
-        self.moves[state << 8 | byte] = move
+        content = (*(_packed(node, before, count - change) for node, before, count in going), _packed(0, last, 0))
+        move = self.moves[state << 8 | byte] = self._state(content) << _BITS | change + _ZERO
         return move
 
     def count(self, piece: bytes) -> int:
         """Number of tokens of one piece."""
         state, total, moves = self.start, 0, self.moves
         for byte in piece:
-            state, change = moves.get(state << 8 | byte) or self._compile(state, byte)
-            total += change
+            move = moves.get(state << 8 | byte) or self._compile(state, byte)
+            state = move >> _BITS
+            total += (move & _MASK) - _ZERO
         return total
 
 
+def _packed(node: int, before: int, count: int) -> int:
+    return (node << 32 | before + 1) << _BITS | count + _ZERO
+
+
+def _unpacked(packed: int) -> tuple[int, int, int]:
+    rest = packed >> _BITS
+    return rest >> 32, (rest & 0xFFFFFFFF) - 1, (packed & _MASK) - _ZERO
+
+
 class TokenCounter:
     """Counts the tokens of whole texts as the tokenizer of a vocabulary file gives them."""
 
     def __init__(self, tokenizer_json: str):
-        self.json = tokenizer_json
+        self.transducer = TokenTransducer(tokenizer_json)
         self.special = re.compile("|".join(map(re.escape, special_strings(tokenizer_json))) or "(?!)")
-        self._forget()
+        self.known = np.zeros(0, np.int64)
         self.table = PieceTable(self._learn, self._forget)
 
     def _forget(self) -> None:
-        self.transducer = TokenTransducer(self.json)
+        self.transducer.forget()
         self.known = np.zeros(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
