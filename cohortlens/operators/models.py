@@ -34,6 +34,8 @@ from cohortlens.operators.preparation import BalancedClassWeights, ClassWeightMo
 
 STAGE_NAMES = ("preprocessor", "class_weights", "classifier")
 DEFAULT_BINS = 64
+#: Partitions of the training rows: one for so many rows, and at least so many.
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 500_000, 8
 
 
 @dataclass(frozen=True)
@@ -87,23 +89,22 @@ class FittedModel:
         return self.pipeline.stages[STAGE_NAMES.index(name)]
 
 
-def spread(train: DataFrame) -> DataFrame:
-    """Training rows over at least as many partitions as the session has cores.
+def spread(train: DataFrame, rows: int) -> DataFrame:
+    """Training rows in partitions and an order that depend on the rows alone.
 
-    A small training set is often coalesced to one partition upstream, which
-    would leave every pass of the iterative learners to a single task.
+    Learners draw samples by partition, so the same rows give the same model
+    on any number of cores and from any file layout.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    parts = train.rdd.getNumPartitions()
-    return train if parts >= cores else train.repartition(cores)
+    partitions = max(LEAST_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+    return train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
 
 
 def fit_model(train: DataFrame, spec: ModelSpec, **sizes) -> FittedModel:
     """Fit preparation, class weights and classifier, in order, on the training rows."""
-    train = spread(train)
+    counts = class_counts(train, "label")
+    train = spread(train, sum(counts.values()))
     prep_model = FeaturePreparation().fit(train)
     n_slots = len(prep_model.slot_names())
-    counts = class_counts(train, "label")
     weights_est = BalancedClassWeights()
     if spec.weighted:
         weights_model = weights_est.fit(train)

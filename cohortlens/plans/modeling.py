@@ -16,7 +16,7 @@ from cohortlens.plans.cohort import patient_features
 from cohortlens.plans.common import load
 from cohortlens.plans.store import compare_models
 from cohortlens.sources.store import write_text_object
-from cohortlens.sources.workspace import new_work_dir
+from cohortlens.sources.workspace import new_work_dir, staged
 
 RESULT_COLUMNS = ("model", "n_test", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1", "auc")
 
@@ -26,25 +26,30 @@ def labelled(features: DataFrame) -> DataFrame:
 
 
 def split_features(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Feature rows with the shared ``is_test`` flag, checkpointed so models reuse one copy."""
-    return ordering.train_test_split(labelled(patient_features(spark, root)), "Id", seed).checkpoint()
+    """Feature rows with the shared ``is_test`` flag, written once so that every model reads one copy."""
+    return staged(ordering.train_test_split(labelled(patient_features(spark, root)), "Id", seed), "split")
+
+
+def cohort_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table written once, so that the passes of a fit don't read the log again."""
+    return staged(patient_features(spark, root), "features")
 
 
 def preparation_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Fill value, std and scale of each numeric feature, fitted on the whole cohort."""
-    prep = FeaturePreparation().fit(patient_features(spark, root))
+    prep = FeaturePreparation().fit(cohort_features(spark, root))
     return spark.createDataFrame(prep.statistics(), "feature string, present long, fill double, std double, scale double")
 
 
 def feature_slots(spark: SparkSession, root: str) -> DataFrame:
     """Names of the design-matrix slots, fitted on the whole cohort."""
-    prep = FeaturePreparation().fit(patient_features(spark, root))
+    prep = FeaturePreparation().fit(cohort_features(spark, root))
     return spark.createDataFrame(prep.slots(), "slot int, feature string, source string, category string")
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's prepared feature vector (as an array) and label."""
-    features = patient_features(spark, root)
+    features = cohort_features(spark, root)
     prep = FeaturePreparation().fit(features)
     return features.select("Id", prep.feature_array().alias("features"), F.col("MORTALITY").alias("label"))
 
@@ -59,7 +64,7 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the weighted ridge logistic regression on the whole cohort."""
-    fitted = ml.fit_model(labelled(patient_features(spark, root)), ml.LOGISTIC)
+    fitted = ml.fit_model(labelled(cohort_features(spark, root)), ml.LOGISTIC)
     return spark.createDataFrame(ml.coefficients(fitted), "slot int, feature string, coefficient double")
 
 
@@ -91,12 +96,12 @@ def train_and_evaluate(spark: SparkSession, split: DataFrame, spec: ml.ModelSpec
     """Fit one model on the training rows, score the test rows, evaluate and publish.
 
     Writes to ``<store_root>/ml_outputs/<model key>/``: ``metrics_summary.txt``
-    (replacing it), ``confusion_grid``, ``roc_curve`` and, for tree models,
+    (replacing it), ``confusion_grid``, ``classification_report``, ``roc_curve`` and, for tree models,
     ``feature_importances``; returns the one-row metrics table.
     """
     folder = f"{store_root.rstrip('/')}/ml_outputs/{spec.key}"
     fitted = ml.fit_model(split.where(~F.col("is_test")), spec)
-    scored = ml.score(fitted, split.where(F.col("is_test"))).withColumn("model", F.lit(spec.name)).checkpoint()
+    scored = staged(ml.score(fitted, split.where(F.col("is_test"))).withColumn("model", F.lit(spec.name)), "scores")
     by = ["model"]
     counts = ev.confusion_counts(scored, by)
     metrics = ev.binary_metrics(counts, by)
@@ -112,6 +117,9 @@ def train_and_evaluate(spark: SparkSession, split: DataFrame, spec: ml.ModelSpec
     ev.confusion_grid(counts, by).drop("model").coalesce(1).write.mode("overwrite").parquet(f"{folder}/confusion_grid")
     curve = ev.roc_curve(scored, by)
     ev.roc_series(curve, auc, by).drop("model").write.mode("overwrite").parquet(f"{folder}/roc_curve")
+    ev.classification_report(counts, by).drop("model").coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/classification_report"
+    )
     if spec.key != ml.LOGISTIC.key:
         spark.createDataFrame(ml.importances(fitted), "rank int, feature string, importance double").coalesce(
             1

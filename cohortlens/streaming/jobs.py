@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlens.functions.dates import try_date
 from cohortlens.functions.missing import is_present
@@ -99,6 +99,8 @@ def stream_run_metrics(spark: SparkSession, folder: str, pattern: str, out_root:
 
 
 PATIENT_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in PATIENT_COLUMNS])
+
+
 class FeatureRefresh:
     """Upserts the patient feature table as observations and patient records arrive.
 
@@ -124,7 +126,7 @@ class FeatureRefresh:
         return StructType(
             [StructField("Id", StringType()), StructField("AGE", IntegerType()), StructField("GENDER", StringType()),
              StructField("RACE", StringType())]
-            + [StructField(a, DoubleType()) for _, a in VITALS]
+            + [StructField(a, StringType()) for _, a in VITALS]
             + [StructField("MORTALITY", IntegerType())]
         )
 
@@ -136,8 +138,7 @@ class FeatureRefresh:
     def _refresh(self, changed_ids: DataFrame) -> None:
         ids = changed_ids.select(F.col("Id")).where(F.col("Id").isNotNull()).distinct()
         people = self.patients.read(self.spark).join(ids, "Id", "left_semi")
-        vit = numeric_vitals(self.vitals.read(self.spark).join(ids.withColumnRenamed("Id", "PATIENT"), "PATIENT",
-                                                                "left_semi"))
+        vit = self.vitals.read(self.spark).join(ids.withColumnRenamed("Id", "PATIENT"), "PATIENT", "left_semi")
         base = clean_patients(people, self.as_of)
         rows = base.join(vit, base["Id"] == vit["PATIENT"], "left").select(
             base["Id"], "AGE", "GENDER", "RACE", *[vit[a] for _, a in VITALS], "MORTALITY"
@@ -145,13 +146,13 @@ class FeatureRefresh:
         self.features.write_batch(rows, self._next_version())
 
     def _on_observations(self, batch: DataFrame, batch_id: int) -> None:
-        self.vitals.write_batch(batch, batch_id)
-        self._refresh(batch.select(F.col("PATIENT").alias("Id")))
+        # The batch itself would run the stateful aggregate again.
+        written = self.vitals.write_batch(batch, batch_id)
+        self._refresh(written.select(F.col("PATIENT").alias("Id")))
 
     def _on_patients(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[F.col(c).cast("string").alias(c) for c in PATIENT_COLUMNS])
-        self.patients.write_batch(rows, batch_id)
-        self._refresh(rows.select("Id"))
+        self._refresh(self.patients.write_batch(rows, batch_id).select("Id"))
 
     def process_observations(self, folder: str, pattern: str, max_files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
@@ -163,5 +164,10 @@ class FeatureRefresh:
         run_until_caught_up(stream, self._on_patients, f"{self.out_root}/checkpoints/patients", output_mode="append")
 
     def table(self) -> DataFrame:
-        """The current feature table: one row per known patient."""
-        return self.features.read(self.spark)
+        """The current feature table: one row per known patient.
+
+        Readings are stored as text and become numbers here, so one that a
+        later reading replaces need not be a number.
+        """
+        table = self.features.read(self.spark)
+        return table.withColumns({a: vital_number(F.col(a), a) for _, a in VITALS})

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of tables: each takes ``(spark, root)``.
 
-The table file ``<root>/<table>.parquet`` is read as a file stream; files
-added to the folder later under the same name pattern arrive as new
+The table ``<root>/<table>.parquet``, a file or a folder of part files, is
+read as a file stream; files added to such a folder later arrive as new
 micro-batches.  State, progress and results go under a fresh folder of the
 session's checkpoint root unless ``out_root`` names one (pass the same
 ``out_root`` again to resume a stopped job).

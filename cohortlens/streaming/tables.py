@@ -19,17 +19,19 @@ from pyspark.sql.types import StructType
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType | None = None,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """A streaming DataFrame over the files of ``folder`` whose names match ``pattern``.
+    """A streaming DataFrame over the tables of ``folder`` whose names match ``pattern``.
 
-    New files that appear in the folder are picked up by later micro-batches;
-    the schema defaults to that of the files already present.
+    A table may be one file or a folder of part files. New files that match, or
+    that appear in a matching folder, are picked up by later micro-batches; the
+    schema defaults to that of the files already present.
     """
+    path = f"{folder.rstrip('/')}/{pattern}"
     if schema is None:
-        schema = spark.read.format(fmt).option("pathGlobFilter", pattern).load(folder).schema
-    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.format(fmt).load(path).schema
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
 
 
 class KeyedUpdateLog:
@@ -40,9 +42,11 @@ class KeyedUpdateLog:
         self.keys = list(keys)
         self.schema = schema
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch's changed rows; rewriting the same batch id replaces it."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/log/batch_id={int(batch_id)}")
+    def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch's changed rows and return them read back; the same batch id again replaces them."""
+        path = f"{self.path}/log/batch_id={int(batch_id)}"
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(self.schema).parquet(path)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every stored version of every row, with its ``batch_id``."""

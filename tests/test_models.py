@@ -129,3 +129,14 @@ def test_test_set_predictions_cover_the_shared_test_split(spark):
     for ids in by_model.values():
         assert sorted(ids) == test_ids
     assert all(0.0 <= r["score"] <= 1.0 and r["prediction"] == int(r["score"] > 0.5) for r in preds)
+
+
+def test_same_rows_give_the_same_forest_in_any_layout(spark):
+    rows = [(f"p{i}", i % 90, "F" if i % 2 else "M", "white", 20.0 + i % 17, 120.0, 80.0, 60.0 + i % 40, int(i % 90 + i % 7 > 60)) for i in range(300)]
+    schema = "Id string, AGE int, GENDER string, RACE string, bmi double, systolic_bp double, diastolic_bp double, heart_rate double, label int"
+    people = spark.createDataFrame(rows, schema)
+    scores = []
+    for layout in (people.coalesce(1), people.repartition(13, "bmi")):
+        model = ml.fit_model(layout, ml.FOREST, num_trees=5)
+        scores.append({r["Id"]: r["score"] for r in ml.score(model, people).collect()})
+    assert scores[0] == scores[1]

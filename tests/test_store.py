@@ -105,3 +105,26 @@ def test_comparison_csv_reads_back_as_the_table(spark):
                 assert float(got[name]) == pytest.approx(value, rel=1e-12), name
             else:
                 assert got[name] == str(value), name
+
+
+def test_published_folders_keep_their_names(spark, scratch_dir):
+    """Keys with a space, a per cent sign or leading zeros are published, discovered and compared as they are."""
+    keys = ["my model", "a%b", "7", "007"]
+    rows = [(i, k, f"p{j}", j % 2, (j + i) % 4 / 4, int((j + i) % 4 > 2)) for i, k in enumerate(keys) for j in range(12)]
+    schema = "run_id long, model_key string, patient_id string, label int, score double, prediction int"
+    source, target = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "models")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(source, "test_scores.parquet"))
+    runs.publish_run_summaries(spark, source, target)
+    listing = store_listing(spark, target)
+    assert [r[0] for r in cmp.discover_models(listing).collect()] == sorted(keys)
+    assert cmp.comparison_table(listing).where("Accuracy is not null").count() == len(keys)
+    for i, key in enumerate(keys):
+        grid = spark.read.parquet(os.path.join(target, "ml_outputs", key, "confusion_grid"))
+        assert {r["run_id"] for r in grid.collect()} == {i}
+
+
+def test_display_name_is_the_text_of_the_model_line(spark):
+    names = ["42", "1e3", "nan", " My  model "]
+    summaries = spark.createDataFrame([(str(i), f"Model: {n}\nAUC: 0.5") for i, n in enumerate(names)], "model_key string, content string")
+    found = cmp.display_names(summaries, cmp.parse_summaries(summaries)).collect()
+    assert {r["model_key"]: r["Model"] for r in found} == {str(i): n.strip() for i, n in enumerate(names)}

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluation as ev
 from cohortlens.operators import features as feat
-from cohortlens.streaming import jobs
+from cohortlens.plans import cohort, runs
+from cohortlens.streaming import jobs, queries
 from cohortlens.streaming.incremental import BatchLoadedTable
 from tests.conftest import data_dir
 
@@ -77,3 +78,30 @@ def test_batch_loader_is_exactly_once(spark, scratch_dir):
     assert not restarted.load(batches[0], 0)
     assert restarted.load(batches[2], 2)
     assert _same(restarted.read(), df)
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    for table in ("observations", "patients", "test_scores"):
+        df = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet"))
+        df.repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    assert _same(queries.latest_vitals_stream(spark, scratch_dir), cohort.vitals_wide(spark, scratch_dir))
+    assert _same(queries.patient_features_refresh(spark, scratch_dir), cohort.patient_features(spark, scratch_dir))
+    assert queries.vital_reading_counts_stream(spark, scratch_dir).count() > 0
+    metrics = runs.run_binary_metrics(spark, scratch_dir)
+    assert _same(queries.run_metrics_stream(spark, scratch_dir).select(metrics.columns), metrics)
+
+
+def test_refresh_survives_a_text_reading_that_is_replaced(spark, scratch_dir):
+    """A made-up pulse of "high" arrives first; the later reading of 80 takes its place."""
+    people = spark.read.parquet(os.path.join(data_dir("sf0.001"), "patients.parquet")).limit(1)
+    people.write.parquet(os.path.join(scratch_dir, "patients.parquet"))
+    key = people.first()["Id"]
+    refresh = jobs.FeatureRefresh(spark, os.path.join(scratch_dir, "out"))
+    for day, value in ((1, "high"), (2, "80")):
+        row = [(f"2020-01-0{day}T00:00:00Z", key, "Heart rate", value)]
+        spark.createDataFrame(row, "DATE string, PATIENT string, DESCRIPTION string, VALUE string").write.mode("append").parquet(
+            os.path.join(scratch_dir, "observations.parquet")
+        )
+        refresh.process_observations(scratch_dir, "observations.parquet")
+    refresh.process_patients(scratch_dir, "patients.parquet")
+    assert [r["heart_rate"] for r in refresh.table().collect()] == [80.0]
