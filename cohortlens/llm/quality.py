@@ -72,9 +72,10 @@ def fit_grades(
 
     ``graded`` has the id and an integer ``grade``; rows with a null or other
     grade are left out. The sample is drawn by a hash of the id, so it is the
-    same in every run. The thresholds follow the share of each grade among all
-    graded rows, so a text without any telling word gets those shares. Without
-    graded documents every score is 0.
+    same in every run. The top threshold follows the share of the top grade
+    among all graded rows, so a text without any telling word reaches it with
+    that chance; the others are fitted. Without graded documents every score
+    is 0.
     """
     labels = graded.select(F.col(id_column).alias("id"), F.col("grade").cast("int").alias("grade"))
     counted = dict(labels.where(F.col("grade").between(0, grades - 1)).groupBy("grade").count().collect())
@@ -111,6 +112,7 @@ def _fitted(grade: np.ndarray, row: np.ndarray, features: np.ndarray, thresholds
     held = used[column]
     row, column, known = row[held], new[column[held]], known[used]
     weights, seen = np.zeros(len(known)), np.full(len(known), 1e-8)
+    gaps, gaps_seen = np.diff(thresholds), np.full(grades - 2, 1e-8)
     sizes = np.maximum(1, np.bincount(grade, minlength=grades))
     sparsity = SPARSITY / np.sqrt(sizes.min())
     every = np.arange(len(grade))
@@ -118,12 +120,21 @@ def _fitted(grade: np.ndarray, row: np.ndarray, features: np.ndarray, thresholds
         score = np.bincount(row, weights=weights[column], minlength=len(grade))
         reach = np.column_stack([np.ones(len(grade)), _sigmoid(score[:, None] - thresholds), np.zeros(len(grade))])
         # Derivative of log(P(reach grade) - P(reach the next one)) by the score.
-        error = (1 - reach[every, grade] - reach[every, grade + 1]) / sizes[grade]
+        at, above = reach[every, grade], reach[every, grade + 1]
+        error = (1 - at - above) / sizes[grade]
         slope = np.bincount(column, weights=error[row], minlength=len(known))
         seen += slope**2
         step = 0.1 / np.sqrt(seen)
         weights += step * slope
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparsity, 0)
+        # The top threshold stays; the others move down to give the middle grades room.
+        share = 1 / np.maximum(at - above, 1e-9) / sizes[grade]
+        lower = np.bincount(grade, weights=-at * (1 - at) * share, minlength=grades)[1:]
+        upper = np.bincount(grade, weights=above * (1 - above) * share, minlength=grades)[:-1]
+        gap_slope = -np.cumsum(lower + upper)[:-1]
+        gaps_seen += gap_slope**2
+        gaps = np.maximum(gaps + 0.1 * gap_slope / np.sqrt(gaps_seen), 1e-3)
+        thresholds = thresholds[-1] - np.append(np.cumsum(gaps[::-1])[::-1], 0)
     told = weights != 0
     return GradeModel(known[told], weights[told].astype(np.float32), thresholds)
 
