@@ -277,6 +277,28 @@ def roc_auc_binned(df: DataFrame, by: Sequence[str], label: str = "label", score
     )
 
 
+def calibration(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", n_bands: int = 10) -> DataFrame:
+    """Mean score and observed share of class 1 in equal score bands, lower bounds included, 1 in the last."""
+    band = sum((F.col(score) >= F.lit(b / n_bands)).cast("int") for b in range(1, n_bands))
+    return df.groupBy(*by, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_score"), F.avg(label).alias("death_rate")
+    )
+
+
+def metrics_by_group(df: DataFrame, by: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Class metrics and AUC within each value of each attribute column; nulls form a group of their own."""
+    cells = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group")) for a in attributes])
+    long = df.select(*by, "label", "prediction", "score", F.inline(cells))
+    # The parts are joined by group, and a null equals nothing: groups carry a mark, and the null one is empty.
+    keys = [*by, "attribute", "key"]
+    long = long.withColumn("key", F.coalesce(F.concat(F.lit("="), F.col("group")), F.lit(""))).drop("group")
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    return confusion_counts(long, keys).join(roc_auc(long, keys), keys).select(
+        *by, "attribute", F.when(F.col("key") != "", F.expr("substring(key, 2)")).alias("group"), "n", (tp + fn).alias("deaths"),
+        safe_div(tp, tp + fp).alias("precision"), safe_div(tp, tp + fn).alias("recall"), safe_div(fp, fp + tn).alias("fpr"), "auc",
+    )
+
+
 def log_loss(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",
              eps: float = LOG_LOSS_EPS) -> DataFrame:
     """Mean negative log-likelihood with the score clipped to ``[eps, 1 - eps]``."""

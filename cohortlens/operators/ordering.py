@@ -55,6 +55,23 @@ def running_totals(
     return out.drop(*[f"_off_{c}" for c in sums])
 
 
+def running_max(df: DataFrame, by: Sequence[str], bucket: str, order: Sequence[Column], columns: Sequence[str],
+                prefix: str, inclusive: bool = True) -> DataFrame:
+    """Add ``<prefix><name>``: the greatest value of each column so far within a ``by`` group, nulls passed over.
+
+    Buckets work as in ``running_totals``.  With ``inclusive`` off, a row's own
+    value doesn't count.  ``by`` and ``bucket`` must not be null.
+    """
+    tops = df.groupBy(*by, bucket).agg(*[F.max(c).alias(f"_top_{c}") for c in columns])
+    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select(*by, bucket, *[F.max(f"_top_{c}").over(before).alias(f"_old_{c}") for c in columns])
+    inside = Window.partitionBy(*by, bucket).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    return df.join(earlier, [*by, bucket]).select(
+        *df.columns, *[F.greatest(F.col(f"_old_{c}"), F.max(c).over(inside)).alias(f"{prefix}{c}") for c in columns]
+    )
+
+
 def hash_bucket(h: Column, n_bits: int = 10) -> Column:
     """Ordered bucket of a signed 64-bit hash: its top ``n_bits`` bits, from 0 up."""
     return F.shiftright(h, 64 - n_bits) + F.lit(1 << (n_bits - 1))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import features as feat
 from cohortlens.operators import ordering
 from cohortlens.plans.common import load
+from cohortlens.sources.tables import read_table
 
 
 def patient_features(spark: SparkSession, root: str, as_of: str = feat.DEFAULT_AS_OF) -> DataFrame:
@@ -14,6 +15,12 @@ def patient_features(spark: SparkSession, root: str, as_of: str = feat.DEFAULT_A
     return feat.patient_features(load(spark, root, "patients"), load(spark, root, "observations"), as_of)
 
 
+def patient_features_from_csv(spark: SparkSession, folder: str, as_of: str = feat.DEFAULT_AS_OF) -> DataFrame:
+    """The feature table straight from a folder of CSV exports (``patients.csv``, ``observations.csv``)."""
+    patients, observations = (read_table(spark, folder, t, "csv") for t in ("patients", "observations"))
+    return feat.patient_features(patients, observations, as_of)
+
+
 def mortality_label(spark: SparkSession, root: str) -> DataFrame:
     """Died or not per patient, from the presence of a death date."""
     return feat.mortality_label(load(spark, root, "patients"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,16 @@ def export_table_profile(spark: SparkSession, root: str) -> DataFrame:
     return ex.table_profile(tables)
 
 
+def export_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the keys that link the exports resolve, one row per reference."""
+    links = [(t, c, to) for t in ("observations", "conditions", "allergies")
+             for c, to in (("PATIENT", "patients"), ("ENCOUNTER", "encounters"))]
+    links += [("encounters", "PATIENT", "patients"), ("encounters", "PAYER", "payers")]
+    return reduce(DataFrame.unionByName, [
+        ex.reference_check(t, load(spark, root, t), c, to, load(spark, root, to)) for t, c, to in links
+    ])
+
+
 def export_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, missing fields and distinct values per column of every export."""
     parts = [ex.null_profile(n, load(spark, root, n)) for n in EXPORT_TABLES]

@@ -163,6 +163,16 @@ def mortality_model_suite(spark: SparkSession, root: str, store_root: str | None
     return reduce(DataFrame.unionByName, results)
 
 
+def mortality_classification_reports(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Per-class report of each of the three models on the shared test patients, as published with the model."""
+    store_root = store_root or new_work_dir(spark, "artifact-store")
+    mortality_model_suite(spark, root, store_root)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{store_root.rstrip('/')}/ml_outputs/{key}/classification_report").select(F.lit(key).alias("model"), "*")
+        for key in ml.MODELS
+    ])
+
+
 def score_all_patients(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Score every patient with each of the three models (fitted on training rows) and write the table."""
     out_path = out_path or new_work_dir(spark, "patient-scores")

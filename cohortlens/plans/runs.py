@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.missing import null_if_missing
 from cohortlens.operators import evaluation as ev
 from cohortlens.plans.common import load
 from cohortlens.sources.store import publish_per_folder, write_text_object
@@ -67,6 +68,18 @@ def run_log_loss(spark: SparkSession, root: str) -> DataFrame:
     return ev.log_loss(scored(spark, root), BY)
 
 
+def run_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted risk against the observed death rate in ten score bands per run."""
+    return ev.calibration(scored(spark, root), BY)
+
+
+def run_metrics_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each run serves all genders and races equally well."""
+    groups = load(spark, root, "patients").select(
+        F.col("Id").alias("patient_id"), *[null_if_missing(F.col(c)).alias(c) for c in ("GENDER", "RACE")])
+    return ev.metrics_by_group(scored(spark, root).join(groups, "patient_id", "left"), BY, ("GENDER", "RACE"))
+
+
 def run_roc_series(spark: SparkSession, root: str) -> DataFrame:
     """ROC chart points per run, labelled with the AUC, plus the chance diagonal."""
     rows = scored(spark, root)

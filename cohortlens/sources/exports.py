@@ -126,6 +126,24 @@ def table_profile(tables: dict[str, DataFrame], list_columns_of: tuple[str, ...]
     return out
 
 
+def reference_check(name: str, table: DataFrame, column: str, target_name: str, target: DataFrame) -> DataFrame:
+    """How many rows of a table have a key that is missing, or that the target table doesn't know.
+
+    Equal keys are counted before the join, so a key with many rows costs no more than any other.
+    """
+    keys = table.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    known = target.select(F.col("Id").alias("key")).distinct().withColumn("known", F.lit(True))
+    unknown = is_present(F.col("key")) & F.col("known").isNull()
+
+    def rows(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return keys.join(known, "key", "left").agg(
+        rows(F.lit(True)).alias("n_rows"), rows(is_missing(F.col("key"))).alias("n_missing"),
+        rows(unknown).alias("n_unknown"), F.count_if(unknown).alias("unknown_keys"),
+    ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target_name).alias("refers_to"), "*")
+
+
 def null_profile(name: str, df: DataFrame) -> DataFrame:
     """Rows, missing fields and distinct present values per column of one table.
 

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """
     path = table_path(root, name, fmt)
     if fmt == "csv":
-        return spark.read.csv(path, header=True, escape='"', inferSchema=False)
+        return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
     return spark.read.format(fmt).load(path)
 
 
