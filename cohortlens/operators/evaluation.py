@@ -26,7 +26,8 @@ from cohortlens.functions.text import format_4
 from cohortlens.operators.ordering import running_totals
 from cohortlens.sources.workspace import staged
 
-ROC_BUCKETS = 1024
+# One bucket per so many distinct scores; the bounds, one number each, reach the driver.
+ROC_BUCKETS = 100_000
 MIN_BUCKET_ROWS = 20_000
 AUC_BINS = 1000
 LOG_LOSS_EPS = 1e-15
@@ -128,13 +129,6 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, F.inline(F.array(*rows))).where("_keep").drop("_keep")
 
 
-def _score_bucket(score: Column, n_buckets: int) -> Column:
-    """Ordered bucket for descending scores: the highest scores get bucket 0."""
-    raw = F.floor(score * F.lit(n_buckets))
-    clipped = F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))
-    return (F.lit(n_buckets - 1) - clipped).cast("int")
-
-
 def score_buckets(counts: DataFrame, score: str, n_buckets: int, min_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
     """Add ``_b``: ordered buckets holding about equal numbers of distinct scores, highest scores in 0.
 
@@ -257,16 +251,28 @@ def roc_curve(df: DataFrame, by: Sequence[str], label: str = "label", score: str
 
 def roc_auc_binned(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",
                    n_bins: int = AUC_BINS) -> DataFrame:
-    """Approximate AUC from scores grouped into at most ``n_bins`` ordered bins.
+    """Approximate AUC from scores grouped into at most ``n_bins`` ordered bins per group.
 
-    Each bin counts as one tied score, so the window runs over at most
-    ``n_bins`` rows per group whatever the group size.  Groups lacking a
-    class are left out.
+    Bins are cut at each group's own score quantiles, and a score equal to a
+    cut has a bin of its own, so crowded scores and large ties cost no
+    accuracy.  Each bin counts as one tied score; the window runs over at most
+    ``n_bins`` rows per group whatever its size.  Groups lacking a class are
+    left out.
     """
-    binned = df.withColumn("_bin", _score_bucket(F.col(score), n_bins)).groupBy(*by, "_bin").agg(
+    n_cuts = max(1, (n_bins - 1) // 2)
+    probs = [(i + 1) / (n_cuts + 1) for i in range(n_cuts)]
+    cuts = df.groupBy(*by).agg(F.array_distinct(F.percentile_approx(score, probs, 20 * n_cuts)).alias("_cuts"))
+    # Binary search: how many cuts lie below the score.
+    jumps = F.array(*[F.lit(1 << k) for k in reversed(range(n_cuts.bit_length()))])
+    below = F.aggregate(jumps, F.lit(0), lambda at, jump: F.when(
+        F.try_element_at("_cuts", at + jump) < F.col(score), at + jump).otherwise(at))
+    on_cut = F.coalesce(F.try_element_at("_cuts", F.col("_below") + 1) == F.col(score), F.lit(False)).cast("int")
+    counts = df.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("dp"), F.count_if(F.col(label) == 0).alias("dn")
     )
-    w = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    binned = counts.join(cuts, list(by)).withColumn("_below", below).groupBy(
+        *by, (2 * F.col("_below") + on_cut).alias("_bin")).agg(F.sum("dp").alias("dp"), F.sum("dn").alias("dn"))
+    w = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = binned.withColumn("tp", F.sum("dp").over(w))
     area = cum.groupBy(*by).agg(
         F.sum(F.col("dn") * (F.col("tp") - F.col("dp") / 2.0)).alias("_area"),

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
-
 
 def running_totals(
     df: DataFrame,
@@ -72,7 +70,7 @@ def running_max(df: DataFrame, by: Sequence[str], bucket: str, order: Sequence[C
     )
 
 
-def hash_bucket(h: Column, n_bits: int = 10) -> Column:
+def hash_bucket(h: Column, n_bits: int = 16) -> Column:
     """Ordered bucket of a signed 64-bit hash: its top ``n_bits`` bits, from 0 up."""
     return F.shiftright(h, 64 - n_bits) + F.lit(1 << (n_bits - 1))
 

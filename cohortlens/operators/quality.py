@@ -1,8 +1,8 @@
 """Data-quality views of the measurement log and the patient table.
 
-The log is large and one patient may own a big share of it, so every check
-aggregates first (by all columns, or by measurement and patient) and joins
-the collapsed result with the patient table, never the raw rows.
+The log is large and one patient may own a big share of it, so counts are
+taken first (by all columns, or by measurement and patient) and the collapsed
+rows are joined with the patient table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from cohortlens.functions.dates import DATE_PATTERN, try_date
 from cohortlens.functions.missing import MISSING_TOKENS, is_missing, is_present, null_if_missing
 from cohortlens.functions.text import is_decimal, trim_ws
 from cohortlens.operators.features import VITALS, mortality_flag
-from cohortlens.operators.joins import known_keys, sized_broadcast
 
 OBSERVATION_FIELDS = ("DATE", "PATIENT", "ENCOUNTER", "CATEGORY", "CODE", "DESCRIPTION", "VALUE", "UNITS", "TYPE")
 
@@ -42,7 +41,7 @@ def quality_report(observations: DataFrame, patients: DataFrame) -> DataFrame:
         F.sum(F.when(non_numeric, c).otherwise(0)).alias("non_numeric"),
         F.sum(c - 1).alias("duplicate_rows"),
     )
-    known = known_keys(per_patient.where(is_present(F.col("PATIENT"))), "PATIENT", patients, "Id")
+    known = patients.select(F.col("Id").alias("PATIENT")).distinct().withColumn("known", F.lit(True))
     flagged = per_patient.join(known, "PATIENT", "left")
     return flagged.groupBy("DESCRIPTION").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -50,7 +49,7 @@ def quality_report(observations: DataFrame, patients: DataFrame) -> DataFrame:
         F.sum(F.when(is_missing(F.col("PATIENT")), F.col("n_rows")).otherwise(0)).alias("missing_patient"),
         F.sum("missing_value").alias("missing_value"),
         F.sum("non_numeric").alias("non_numeric"),
-        F.sum(F.when(is_present(F.col("PATIENT")) & ~F.col("known"), F.col("n_rows")).otherwise(0)).alias("unknown_patient"),
+        F.sum(F.when(is_present(F.col("PATIENT")) & F.col("known").isNull(), F.col("n_rows")).otherwise(0)).alias("unknown_patient"),
         F.sum("duplicate_rows").alias("duplicate_rows"),
     )
 
@@ -58,15 +57,12 @@ def quality_report(observations: DataFrame, patients: DataFrame) -> DataFrame:
 def orphan_observations(observations: DataFrame, patients: DataFrame) -> DataFrame:
     """Observation rows that cannot be tied to a known patient, with the reason.
 
-    The unknown patient keys are found on the collapsed key column; the raw
-    rows are then matched against that key set, broadcast when its measured
-    size allows.
+    One anti join straight on the log finds both kinds; adaptive execution
+    splits a patient with a large share of the rows.
     """
-    keys = known_keys(observations.where(is_present(F.col("PATIENT"))), "PATIENT", patients, "Id")
-    unknown = sized_broadcast(keys.where(~F.col("known")).select("PATIENT"))
-    missing = observations.where(is_missing(F.col("PATIENT"))).withColumn("reason", F.lit("missing patient"))
-    orphans = observations.join(unknown, "PATIENT", "left_semi").withColumn("reason", F.lit("unknown patient"))
-    return missing.unionByName(orphans).select(*observations.columns, "reason")
+    known = patients.select(F.col("Id").alias("PATIENT")).where(is_present(F.col("PATIENT")))
+    reason = F.when(is_missing(F.col("PATIENT")), "missing patient").otherwise("unknown patient")
+    return observations.join(known, "PATIENT", "left_anti").select(*observations.columns, reason.alias("reason"))
 
 
 def vital_name_variants(observations: DataFrame, vitals=VITALS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.common import EXPORT_TABLES, load
 from cohortlens.sources import exports as ex
-from cohortlens.sources.workspace import new_work_dir
+from cohortlens.sources.workspace import new_work_dir, staged
 
 
 def _write(spark: SparkSession, df: DataFrame, out_path: str | None, purpose: str) -> DataFrame:
@@ -34,16 +34,16 @@ def typed_conditions(spark: SparkSession, root: str, out_path: str | None = None
 
 
 def typed_observations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the typed log split in two tables and return both together.
+    """Write the typed log as two tables and return their rows together.
 
-    Usable rows land in ``<out_root>/usable=true`` and the quarantine of
-    unusable rows in ``<out_root>/usable=false``, written in one pass.
+    Usable rows land in ``<out_root>/usable`` and the others in
+    ``<out_root>/quarantine``, which exists also when there are none.
     """
     out_root = out_root or new_work_dir(spark, "typed-observations")
-    typed = ex.typed_observations(load(spark, root, "observations"), load(spark, root, "patients"))
-    typed.write.mode("overwrite").partitionBy("usable").parquet(out_root)
-    back = spark.read.parquet(out_root)
-    return back.select(*[c for c in back.columns if c != "usable"], F.col("usable").cast("boolean").alias("usable"))
+    typed = staged(ex.typed_observations(load(spark, root, "observations"), load(spark, root, "patients")), "typed-log")
+    parts = [_write(spark, typed.where(rows), f"{out_root}/{name}", name)
+             for name, rows in (("usable", F.col("usable")), ("quarantine", ~F.col("usable")))]
+    return parts[0].unionByName(parts[1])
 
 
 def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame | None]:

@@ -15,8 +15,8 @@ from pyspark.sql.types import StringType
 from cohortlens.functions.dates import strict_date, strict_timestamp
 from cohortlens.functions.missing import is_missing, is_present, null_if_missing
 from cohortlens.functions.text import parse_decimal, trim_ws
-from cohortlens.operators.joins import known_keys
 from cohortlens.sources.tables import require_columns
+from cohortlens.sources.workspace import staged
 
 # Columns each table of the feature job must have (exact names); the visit and
 # diagnosis exports are only counted, so they need only exist.
@@ -73,8 +73,9 @@ def typed_observations(observations: DataFrame, patients: DataFrame) -> DataFram
     """The log with fields trimmed, tokens as null, a numeric value and a ``usable`` flag.
 
     A row is usable when it has a patient and a measurement name and the
-    patient is known.  Known patients are resolved on the distinct patient
-    keys, then joined back.
+    patient is known.  The distinct patient ids are written first: adaptive
+    execution splits a patient with a large share of the log only where both
+    sides of the join are plain scans.
     """
     require_columns(observations, "observations", ("DATE", "PATIENT", "ENCOUNTER", "DESCRIPTION", "VALUE"))
 
@@ -83,9 +84,9 @@ def typed_observations(observations: DataFrame, patients: DataFrame) -> DataFram
         return F.when(~is_missing(t), t).alias(name)
 
     trimmed = observations.select(*[clean(c) for c in ("DATE", "PATIENT", "ENCOUNTER", "DESCRIPTION", "VALUE")])
-    keys = known_keys(trimmed, "PATIENT", patients.select("Id"), "Id")
-    joined = trimmed.join(keys, "PATIENT", "left")
-    usable = F.col("PATIENT").isNotNull() & F.col("DESCRIPTION").isNotNull() & F.coalesce("known", F.lit(False))
+    ids = staged(patients.select(F.col("Id").alias("PATIENT")).distinct(), "patient-ids")
+    joined = trimmed.join(ids.withColumn("known", F.lit(True)), "PATIENT", "left")
+    usable = F.col("PATIENT").isNotNull() & F.col("DESCRIPTION").isNotNull() & F.col("known").isNotNull()
     return joined.select(
         "DATE", "PATIENT", "ENCOUNTER", "DESCRIPTION", "VALUE",
         parse_decimal(F.col("VALUE")).alias("value_num"), usable.alias("usable"),

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.operators.joins import sized_broadcast
 
 
 class BatchLoadedTable:
@@ -55,4 +54,4 @@ class BatchLoadedTable:
         if ledger.isEmpty():
             return self.spark.createDataFrame([], self.schema)
         data = self.spark.read.parquet(f"{self.path}/data")
-        return data.join(sized_broadcast(ledger), "batch_id", "left_semi").select(*self.schema.fieldNames())
+        return data.join(ledger, "batch_id", "left_semi").select(*self.schema.fieldNames())

@@ -136,3 +136,13 @@ def test_score_buckets_spread_crowded_scores(spark):
     ordered = ev.score_buckets(df, "score", 16, min_rows=1).groupBy("_b").agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
     spans = sorted((r["_b"], r["lo"], r["hi"]) for r in ordered.collect())
     assert all(prev[1] > nxt[2] for prev, nxt in zip(spans, spans[1:]))
+
+
+def test_binned_auc_holds_for_crowded_scores_and_large_ties(spark):
+    # Run 1: perfect order within a sliver of the range. Run 2: one tie above all of class 1. Run 3: random.
+    crowded = [(1, int(i >= 1500), 0.5 + i * 1e-9) for i in range(3000)]
+    tie = [(2, 0, 0.9)] * 3000 + [(2, 1, 0.9 - i * 1e-6) for i in range(1, 4)]
+    mixed = [(3, (i * 7919) % 3 // 2, ((i * 104729) % 3001) / 3001) for i in range(3000)]
+    df = spark.createDataFrame(crowded + tie + mixed, "run_id long, label int, score double")
+    both = ev.roc_auc_binned(df, ["run_id"]).join(ev.roc_auc(df, ["run_id"]), "run_id").collect()
+    assert len(both) == 3 and all(abs(r["auc_approx"] - r["auc"]) < 0.01 for r in both), both

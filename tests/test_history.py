@@ -3,7 +3,8 @@
 import pytest
 
 from cohortlens.operators import evaluation as ev
-from cohortlens.operators import risk, visits
+from cohortlens.operators import quality, risk, visits
+from cohortlens.plans import exports
 from cohortlens.sources.exports import reference_check
 
 
@@ -67,3 +68,19 @@ def test_metrics_by_group_keep_the_null_group(spark):
         (1, "GENDER", "", 1, 1, 1.0, 1.0, 0.0, None),
         (1, "GENDER", "F", 2, 1, 1.0, 1.0, 0.0, 1.0),
     ]
+
+
+def test_a_clean_log_still_has_an_empty_quarantine_table(spark, scratch_dir):
+    spark.createDataFrame([("a",), ("a",)], "Id string").write.parquet(f"{scratch_dir}/patients.parquet")
+    spark.createDataFrame([("2020-01-01", " a", "e", "Heart rate", "70")],
+                          "DATE string, PATIENT string, ENCOUNTER string, DESCRIPTION string, VALUE string"
+                          ).write.parquet(f"{scratch_dir}/observations.parquet")
+    assert exports.typed_observations(spark, scratch_dir, f"{scratch_dir}/out").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 0
+
+
+def test_orphans_take_one_pass_over_the_log(spark):
+    log = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("NA", 4)], "PATIENT string, n int")
+    people = spark.createDataFrame([("a",), ("NA",)], "Id string")
+    assert rows(quality.orphan_observations(log, people), "n") == [
+        ("b", 2, "unknown patient"), (None, 3, "missing patient"), ("NA", 4, "missing patient")]
