@@ -4,8 +4,10 @@ import pytest
 
 from cohortlens.operators import evaluation as ev
 from cohortlens.operators import quality, risk, visits
-from cohortlens.plans import exports
+from cohortlens.operators import models as ml
+from cohortlens.plans import exports, modeling
 from cohortlens.sources.exports import reference_check
+from tests.conftest import data_dir
 
 
 def rows(df, *order):
@@ -84,3 +86,13 @@ def test_orphans_take_one_pass_over_the_log(spark):
     people = spark.createDataFrame([("a",), ("NA",)], "Id string")
     assert rows(quality.orphan_observations(log, people), "n") == [
         ("b", 2, "unknown patient"), (None, 3, "missing patient"), ("NA", 4, "missing patient")]
+
+
+def test_reports_are_published_with_the_model_and_read_back(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ml, "MODELS", {ml.LOGISTIC.key: ml.LOGISTIC})
+    report = modeling.mortality_classification_reports(spark, data_dir("sf0.001"), scratch_dir)
+    got = {r["row_name"]: r for r in report.collect()}
+    n_test = spark.read.parquet(f"{scratch_dir}/ml_outputs/{ml.LOGISTIC.key}/metrics").first()["n_test"]
+    assert {"accuracy", "macro avg", "weighted avg"} <= set(got)
+    assert got["accuracy"]["support"] == n_test == got["0"]["support"] + got["1"]["support"]
+    assert got["accuracy"]["f1"] == pytest.approx(got["weighted avg"]["recall"])
