@@ -88,8 +88,8 @@ def _posted(ids: np.ndarray, texts: list[str | None], size: int) -> pa.RecordBat
     new = np.flatnonzero(first == np.arange(len(windows)))
     run = _runs(phrase_at[new], text[new], new - np.arange(len(new)))
     ends = np.append(run[1:], len(new))
-    cut = np.append(run, len(new)) * 4
-    hashes = (windows[new] >> np.uint64(32)).astype("<u4")
+    cut = np.append(run, len(new)) * 8
+    hashes = windows[new].astype("<u8")
     none = len(run)
     posted = [
         phrases[phrase_at[new[run]]].view(np.int64),
@@ -137,10 +137,9 @@ def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         counts = posted.column("length").to_numpy()
         row = np.repeat(np.arange(len(counts)), counts)
         step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        window = np.frombuffer(b"".join(posted.column("windows").to_pylist()), "<u4")
+        key = np.frombuffer(b"".join(posted.column("windows").to_pylist()), "<u8")
         ids = posted.column("id").to_numpy()[row]
         starts = posted.column("start").to_numpy()[row] + step
-        key = arrays.mixed(posted.column("phrase").to_numpy().view(np.uint64)[row] + window)
         order = np.lexsort((starts, ids, key))
         same = key[order]
         heads = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))

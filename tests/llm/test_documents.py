@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cohortlens.llm import graph, near_duplicates, repeated_passages
+from cohortlens.llm import arrays, graph, near_duplicates, repeated_passages
 from cohortlens.llm.decontamination import benchmark_overlaps, without_benchmark
 from cohortlens.llm.packing import LENGTHS, best_fit, pack
 from cohortlens.llm.quality import fit_grades, grade_documents
@@ -57,6 +57,18 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert {r.text for r in rows if r.doc_id in [i for i, t in texts if t is None]} == {None}
 
 
+def test_windows_with_half_a_hash_in_common_are_no_repeats(spark):
+    """Made-up passages of 20 words: each pair differs in the last word, and the first half of its hashes is equal."""
+    line = " ".join(f"w{i}" for i in range(19))
+    pairs = [(43289, 276170), (140646, 204141), (160804, 225623), (162828, 200769)]
+    for pair in pairs:
+        a, b = (int(arrays.window_hashes(arrays.words([f"{line} n{n}"]).hashes, 20)[0]) for n in pair)
+        assert a != b and a >> 32 == b >> 32
+    parts = [[(pair[k], f"{line} n{pair[k]}") for pair in pairs] for k in (0, 1)]
+    documents = spark.createDataFrame(parts[0], "doc_id long, text string").union(spark.createDataFrame(parts[1], "doc_id long, text string"))
+    assert {r.n_removed for r in repeated_passages.remove_repeats(documents).collect()} == {0}
+
+
 def test_factors_name_an_earlier_place_with_the_same_words(documents, texts):
     words = {i: (t or "").split() for i, t in texts}
     factors = repeated_passages.copied_factors(documents).collect()
