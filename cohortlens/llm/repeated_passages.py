@@ -8,13 +8,16 @@ factor's boundary too, so no repeat is lost where one factor ends.
 
 Windows of one passage share their smallest inner phrase. Blocks post that
 phrase once with the hashes of its windows, so windows that could be equal
-meet in one task, and the index takes a few bytes a word.
+meet in one task, and the index takes a few bytes a word. Windows of a phrase
+that very many texts share, such as a standard line, are posted one by one
+under their own hash, so they spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,12 @@ from cohortlens.llm import arrays
 
 #: Words of the phrase that windows are posted under.
 PHRASE = 6
+#: A phrase is common if it is posted so often in one block, and so often in all of them.
+COMMON_IN_BLOCK, COMMON = 8, 1000
+#: Common phrases that are spread at most; any other has a smaller share of the index than each of them.
+MOST_SPREAD = 10_000
 _FACTOR = "id long, start int, length int, source_id long, source_start int"
-_POSTED = f"phrase long, {_FACTOR}, windows binary"
+_POSTED = f"key long, {_FACTOR}, windows binary"
 _NO_ID = -(2**63)
 
 
@@ -59,21 +66,40 @@ def _factors(ids, starts, source_ids, source_starts, size: int) -> list[np.ndarr
     return [ids[first], starts[first].astype(np.int32), length.astype(np.int32), source_ids[first], source_starts[first].astype(np.int32)]
 
 
-def _posted(ids: np.ndarray, texts: list[str | None], size: int) -> pa.RecordBatch | None:
-    """Index one reference block; repeats inside it are factors at once."""
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    found = arrays.words([texts[i] for i in order])
+class _Windows(NamedTuple):
+    """Windows of a block's texts: first word in the block, text, first word in it, and smallest phrase."""
+
+    words: np.ndarray
+    first: np.ndarray
+    text: np.ndarray
+    at: np.ndarray
+    phrase_at: np.ndarray
+    phrase: np.ndarray
+
+
+def _windows(texts: list[str | None], size: int) -> _Windows | None:
+    found = arrays.words(texts)
     lengths = np.diff(found.bounds)
     if not len(lengths) or lengths.max() < size:
         return None
     phrases = arrays.window_hashes(found.hashes, PHRASE)
-    windows = arrays.window_hashes(found.hashes, size)
-    text = np.repeat(np.arange(len(ids)), lengths)[: len(windows)]
-    at = np.arange(len(windows)) - found.bounds[text]
+    count = len(found.hashes) - size + 1
+    text = np.repeat(np.arange(len(texts)), lengths)[:count]
+    at = np.arange(count) - found.bounds[text]
     inside = np.flatnonzero(at + size <= lengths[text])
-    phrase_at = _first_phrases(phrases, len(windows), size - PHRASE + 1)[inside]
-    windows, text, at = windows[inside], text[inside], at[inside]
+    phrase_at = _first_phrases(phrases, count, size - PHRASE + 1)[inside]
+    return _Windows(found.hashes, inside, text[inside], at[inside], phrase_at, phrases[phrase_at].view(np.int64))
+
+
+def _posted(ids: np.ndarray, texts: list[str | None], size: int, common: np.ndarray) -> pa.RecordBatch | None:
+    """Index one reference block; repeats inside it are factors at once."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    found = _windows([texts[i] for i in order], size)
+    if found is None:
+        return None
+    windows = arrays.window_hashes(found.words, size)[found.first]
+    text, at, phrase_at = found.text, found.at, found.phrase_at
     owner = ids[text]
 
     by_hash = np.argsort(windows, kind="stable")
@@ -86,13 +112,15 @@ def _posted(ids: np.ndarray, texts: list[str | None], size: int) -> pa.RecordBat
     local = _factors(owner[later], at[later], owner[first[later]], at[first[later]], size)
 
     new = np.flatnonzero(first == np.arange(len(windows)))
-    run = _runs(phrase_at[new], text[new], new - np.arange(len(new)))
+    spread = np.isin(found.phrase[new], common)
+    # Windows of a common phrase don't join a run.
+    run = _runs(phrase_at[new], text[new], new - np.arange(len(new)), np.where(spread, new, -1))
     ends = np.append(run[1:], len(new))
     cut = np.append(run, len(new)) * 8
     hashes = windows[new].astype("<u8")
     none = len(run)
     posted = [
-        phrases[phrase_at[new[run]]].view(np.int64),
+        np.where(spread[run], windows[new[run]].view(np.int64), found.phrase[new[run]]),
         owner[new[run]],
         at[new[run]].astype(np.int32),
         (ends - run).astype(np.int32),
@@ -106,31 +134,47 @@ def _posted(ids: np.ndarray, texts: list[str | None], size: int) -> pa.RecordBat
         pa.concat_arrays([pa.nulls(none, pa.int32()), pa.array(local[4])]),
         pa.concat_arrays([binary, pa.nulls(len(passing), pa.binary())]),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["phrase", "id", "start", "length", "source_id", "source_start", "windows"])
+    return pa.RecordBatch.from_arrays(columns, ["key", "id", "start", "length", "source_id", "source_start", "windows"])
 
 
-def _index(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str | None]]]:
     for batch in batches:
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         texts = batch.column("text")
         for start, end in arrays.slices(texts, 2 * arrays.SLICE_CHARS):
-            posted = _posted(ids[start:end], texts.slice(start, end - start).to_pylist(), size)
-            if posted is not None:
-                yield posted
+            yield ids[start:end], texts.slice(start, end - start).to_pylist()
+
+
+def _counted(batches: Iterator[pa.RecordBatch], size: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Phrases that a block posts at least ``least`` times, and how often."""
+    for _, texts in _blocks(batches):
+        found = _windows(texts, size)
+        if found is not None:
+            run = _runs(found.phrase_at, found.text)
+            phrases, counts = np.unique(found.phrase[run], return_counts=True)
+            often = counts >= least
+            yield pa.RecordBatch.from_arrays([pa.array(phrases[often]), pa.array(counts[often])], ["phrase", "n"])
+
+
+def _index(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for ids, texts in _blocks(batches):
+        posted = _posted(ids, texts, size, common)
+        if posted is not None:
+            yield posted
 
 
 def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Look every posted window up in the index of all blocks."""
     names = ["id", "start", "length", "source_id", "source_start"]
-    for table in arrays.whole_keys(batches, "phrase"):
+    for table in arrays.whole_keys(batches, "key"):
         table = table.combine_chunks()
         passing = table.column("windows").is_null()
         yield from table.filter(passing).select(names).to_batches()
-        phrase = table.column("phrase").to_numpy()
-        # A phrase that one block posts once has no repeat elsewhere.
-        alone = np.ones(len(phrase), bool)
-        alone[1:] &= phrase[1:] != phrase[:-1]
-        alone[:-1] &= phrase[1:] != phrase[:-1]
+        keys = table.column("key").to_numpy()
+        # A key that one block posts once has no repeat elsewhere.
+        alone = np.ones(len(keys), bool)
+        alone[1:] &= keys[1:] != keys[:-1]
+        alone[:-1] &= keys[1:] != keys[:-1]
         posted = table.filter(pa.array(~alone & ~passing.to_numpy())).combine_chunks()
         if not posted.num_rows:
             continue
@@ -156,6 +200,24 @@ def _source(documents: DataFrame, id_column: str, text_column: str) -> DataFrame
     )
 
 
+def _common_phrases(source: DataFrame, size: int) -> np.ndarray:
+    """The most common phrases that windows are posted under; how they are posted doesn't change what is found."""
+    counted = (
+        source.mapInArrow(partial(_counted, size=size, least=COMMON_IN_BLOCK), "phrase long, n long")
+        .groupBy("phrase")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= COMMON)
+        .orderBy(F.desc("n"), "phrase")
+        .limit(MOST_SPREAD)
+    )
+    return np.array([row.phrase for row in counted.collect()], np.int64)
+
+
+def posted_windows(source: DataFrame, size: int) -> DataFrame:
+    """The index of all blocks of ``id, text``: windows that could be equal share a ``key``."""
+    return source.mapInArrow(partial(_index, size=size, common=_common_phrases(source, size)), _POSTED)
+
+
 def copied_factors(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 20) -> DataFrame:
     """Factors of at least ``size`` words that stand earlier in the corpus.
 
@@ -165,11 +227,9 @@ def copied_factors(documents: DataFrame, id_column: str = "doc_id", text_column:
     they cover exactly the words of its repeated windows.
     """
     return (
-        _source(documents, id_column, text_column)
-        .where("text is not null")
-        .mapInArrow(partial(_index, size=size), _POSTED)
-        .repartition("phrase")
-        .sortWithinPartitions("phrase")
+        posted_windows(_source(documents, id_column, text_column).where("text is not null"), size)
+        .repartition("key")
+        .sortWithinPartitions("key")
         .mapInArrow(partial(_merged, size=size), _FACTOR)
     )
 

@@ -69,6 +69,26 @@ def test_windows_with_half_a_hash_in_common_are_no_repeats(spark):
     assert {r.n_removed for r in repeated_passages.remove_repeats(documents).collect()} == {0}
 
 
+def test_a_line_in_every_text_is_spread_over_the_index(spark, monkeypatch):
+    """Made-up texts with one line in common; the last ones repeat 30 words around it."""
+    rng = random.Random(9)
+    line = phrase(rng, 8)
+    texts = [f"{phrase(rng, 20)} {line} {phrase(rng, 20)}" for _ in range(2000)]
+    texts += [f"{phrase(rng, 10)} {' '.join(text.split()[9:39])} {phrase(rng, 10)}" for text in texts[:20]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4)
+
+    def most_rows():
+        index = repeated_passages.posted_windows(documents, 20).where("windows is not null")
+        return index.groupBy("key").count().agg({"count": "max"}).first()[0]
+
+    assert most_rows() < repeated_passages.COMMON
+    with monkeypatch.context() as patched:
+        patched.setattr(repeated_passages, "MOST_SPREAD", 0)
+        assert most_rows() > repeated_passages.COMMON
+    removed = {r.id: r.n_removed for r in repeated_passages.remove_repeats(documents, "id").collect()}
+    assert removed == {i: 30 * (i >= 2000) for i in range(2020)}
+
+
 def test_factors_name_an_earlier_place_with_the_same_words(documents, texts):
     words = {i: (t or "").split() for i, t in texts}
     factors = repeated_passages.copied_factors(documents).collect()
