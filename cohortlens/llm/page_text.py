@@ -5,11 +5,16 @@ other page furniture, and blocks that are mostly links, are dropped; long
 blocks with the share of stop words that running text has are kept. Short and
 other undecided blocks then take the label of the nearest decided block of the
 same section. An article element with no decided block is kept whole.
+
+Names such as "sidebar" also stand on wrappers of whole pages. A name therefore
+doesn't count against an element that holds an article, nor against any element
+if those of that name together hold most of the page's running text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from html.parser import HTMLParser
@@ -39,7 +44,7 @@ INLINE = frozenset(
     span strike strong sub sup time tt u var wbr br""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that tell page furniture.
+#: Words in an element's class, id or role that hint at page furniture.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
     r"nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
@@ -57,24 +62,37 @@ class Block(NamedTuple):
     link_chars: int
     section: int
     furniture: bool
+    #: The innermost element around it whose name hints at furniture (-1: none).
+    hint: int
+
+
+class Hint(NamedTuple):
+    """An element's names that hint at furniture, and the next such element around it."""
+
+    names: list[str]
+    outer: int
 
 
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []
+        self.hints: list[Hint] = []
+        #: Hints around an article, and articles within a hint.
+        self.refuted: set[int] = set()
+        self.doubtful: set[int] = set()
         self.parts: list[str] = []
         self.link_chars = self.sections = 0
 
-    def _place(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _place(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, -1)
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            furniture, section = self._place()
-            self.blocks.append(Block(text, self.link_chars, section, furniture))
+            furniture, section, hint = self._place()
+            self.blocks.append(Block(text, self.link_chars, section, furniture, hint))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -84,16 +102,27 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        furniture, section = self._place()
+        furniture, section, hint = self._place()
         names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
+        names = [name for name in names.lower().split() if FURNITURE_NAMES.search(name)]
         hidden = any(name == "hidden" for name, _ in attributes)
-        if tag in SECTIONS and not furniture and not section:
+        # Comments are often article elements too, and named so.
+        article = tag in SECTIONS and not furniture and not (tag == "article" and names and hint >= 0)
+        outer = hint
+        while article and outer >= 0 and outer not in self.refuted:
+            self.refuted.add(outer)
+            outer = self.hints[outer].outer
+        if article and not section:
             self.sections += 1
             section = self.sections
+            if hint >= 0:
+                self.doubtful.add(section)
         elif tag not in ("html", "body"):
-            furniture = furniture or tag in FURNITURE or hidden or bool(FURNITURE_NAMES.search(names))
-            furniture = furniture or (tag == "header" and not section)
-        self.open.append((tag, furniture, section))
+            furniture = furniture or tag in FURNITURE or hidden or (tag == "header" and not section)
+            if names:
+                self.hints.append(Hint(names, hint))
+                hint = len(self.hints) - 1
+        self.open.append((tag, furniture, section, hint))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -128,16 +157,46 @@ def _decided(block: Block) -> bool | None:
     return True if share >= STOP_SHARE else None
 
 
+def _judged(parser: _Blocks) -> list[Block]:
+    """Blocks that may be main text or furniture, after the hints of names are weighed against the whole page."""
+    blocks = parser.blocks
+    if parser.hints:
+        sizes = [len(block.text) if _decided(block) else 0 for block in blocks]
+        if not any(sizes):
+            sizes = [0 if block.furniture else len(block.text) for block in blocks]
+        held: Counter[int] = Counter()
+        for block, size in zip(blocks, sizes):
+            held[block.hint] += size
+        by_name: Counter[str] = Counter()
+        for hint, size in held.items():
+            names = set()
+            while hint >= 0:
+                names.update(parser.hints[hint].names)
+                hint = parser.hints[hint].outer
+            by_name.update(dict.fromkeys(names, size))
+        half = sum(sizes) / 2
+        furniture: list[bool] = []
+        for i, (names, outer) in enumerate(parser.hints):
+            told = i not in parser.refuted and all(by_name[name] <= half for name in names)
+            furniture.append(told or (outer >= 0 and furniture[outer]))
+        blocks = [block._replace(furniture=block.furniture or (block.hint >= 0 and furniture[block.hint])) for block in blocks]
+        in_articles = sum(size for block, size in zip(blocks, sizes) if block.section)
+        if in_articles <= half and all(block.section in parser.doubtful for block in blocks if block.section):
+            # Teasers in a sidebar don't mark the page's article.
+            return [block._replace(section=0) for block in blocks]
+    if any(block.section for block in blocks):
+        # A page that marks its article has its main text there.
+        blocks = [block for block in blocks if block.section]
+    return blocks
+
+
 def main_text(html: str | None) -> str:
     """Kept blocks of a page in order, one a line."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    blocks = parser.blocks
-    if any(block.section for block in blocks):
-        # A page that marks its article has its main text there.
-        blocks = [block for block in blocks if block.section]
+    blocks = _judged(parser)
     first = [_decided(block) for block in blocks]
     # Distance to the nearest decided block of the same section before and after each block.
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]

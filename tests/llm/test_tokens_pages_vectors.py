@@ -80,6 +80,26 @@ def test_unmarked_page_is_told_by_its_words():
     assert main_text(page) == "\n".join([long.strip(), "Short line.", long.strip()])
 
 
+STORY = "This is the story of a man who was in the town and had to be at the station by noon."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article><h1>Title</h1><p>{0}</p></article></div>",
+        "<div class='has-sidebar'><main><h1>Title</h1><p>{0}</p></main><div class=sidebar><p>{0}</p></div></div>",
+        "<article><div class='elementor-widget'><h1>Title</h1></div><div class='elementor-widget'><p>{0}</p></div></article>",
+        "<div class='page has-sidebar'><h1>Title</h1><p>{0}</p><p>{0}</p></div><div class=sidebar><p>{0}</p></div>",
+        "<h1>Title</h1><p>{0}</p><p>{0}</p><div class=sidebar><article><p>Short.</p></article></div>",
+        "<article><h1>Title</h1><p>{0}</p></article><div id=comments><article class=comment-body><p>{0}</p></article></div>",
+    ],
+)
+def test_wrappers_named_like_furniture_keep_their_article(page):
+    """Made-up pages."""
+    assert main_text(page.format(STORY)).split("\n")[:2] == ["Title", STORY]
+    assert main_text(page.format(STORY)).count(STORY) == max(1, page.count("<p>{0}</p><p>{0}</p>") * 2)
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "<article>a &am b</article>", "x")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "a &am b"}
