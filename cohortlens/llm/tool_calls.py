@@ -29,11 +29,28 @@ _TYPES = {
 }
 
 
+#: Schema keywords that calls are checked against, and those that demand nothing of a call.
+_CHECKED = frozenset("type enum required properties additionalProperties items minimum maximum".split())
+_REMARKS = frozenset("title description default examples deprecated readOnly writeOnly format definitions $defs $schema $id $comment".split())
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys, no spare white space and text as it is."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def unchecked_keyword(schema: object) -> str | None:
+    """The first part of a JSON schema that ``schema_error`` can't check, or None."""
+    if not isinstance(schema, dict):
+        return json.dumps(schema)
+    if unknown := sorted(set(schema) - _CHECKED - _REMARKS):
+        return unknown[0]
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        return "additionalProperties"
+    inner = [*schema.get("properties", {}).values(), *([schema["items"]] if "items" in schema else [])]
+    return next((found for part in inner if (found := unchecked_keyword(part))), None)
+
+
 def schema_error(value: object, schema: dict, place: str = "arguments") -> str | None:
     """The first departure from a JSON schema, or None.
 
@@ -78,7 +95,9 @@ def _serialised(row: dict) -> tuple[str | None, str]:
     if row["parameters"] is None:
         problem = problem or "unknown tool"
     elif problem is None:
-        problem = schema_error(arguments, json.loads(row["parameters"]))
+        schema = json.loads(row["parameters"])
+        unchecked = unchecked_keyword(schema)
+        problem = f"schema has {unchecked}, which is not checked" if unchecked else schema_error(arguments, schema)
     if row["level"] is None:
         problem = problem or "calls wait for each other"
     if row["n_results"] != 1:
@@ -130,8 +149,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     parameters`` (JSON schema). Returns ``conv_id, turn, call_id, level,
     problem, json`` for every call; by ``level`` and ``turn`` a call comes after
     all it uses. The result of the earliest turn counts. ``problem`` is null for
-    a sound call, and names bad or unknown arguments, an unknown tool, calls
-    that wait for each other, and missing or several results. A call without an
+    a sound call, and names bad or unknown arguments, an unknown tool, a schema
+    with keywords that can't be checked, calls that wait for each other, and missing or several results. A call without an
     identifier has neither result nor level.
     """
     keys = ["conv_id", "call_id"]

@@ -11,7 +11,7 @@ from cohortlens.llm import arrays, embedding_links
 from cohortlens.llm.page_text import extract_text, main_text
 from cohortlens.llm.token_counts import with_token_counts
 from cohortlens.llm.token_files import TokenFile, token_checksums, write_token_files
-from cohortlens.llm.tool_calls import link_tool_calls, schema_error
+from cohortlens.llm.tool_calls import _serialised, link_tool_calls, schema_error
 
 #: Made-up texts that meet the tokenizer's special cases.
 TEXTS = [
@@ -126,6 +126,15 @@ def test_embedding_links_equal_brute_force(spark, block, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (links[i], group[i]) for i in links}
 
 
+@pytest.mark.parametrize("rule", [{"pattern": "^a"}, {"anyOf": [{"const": "a"}]}, {"minLength": 2}, {"$ref": "#/$defs/a"}])
+def test_calls_are_not_sound_if_their_schema_cannot_be_checked(rule):
+    """A made-up call that breaks or may break the rule."""
+    row = {"call_id": "a", "name": "find", "arguments": '{"q": ["b"]}', "level": 0, "n_results": 1, "result": "1"}
+    schema = {"type": "object", "properties": {"q": {"type": "array", "items": {"title": "pattern"} | rule}}}
+    problem, _ = _serialised(row | {"parameters": json.dumps(schema)})
+    assert problem == f"schema has {next(iter(rule))}, which is not checked"
+
+
 def test_tool_calls(spark):
     """Made-up calls: one uses another's result, two wait for each other, others are unsound."""
     schema = {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}, "n": {"type": "integer", "maximum": 5}}}
