@@ -25,6 +25,9 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructTy
     that appear in a matching folder, are picked up by later micro-batches; the
     schema defaults to that of the files already present.
     """
+    if not set("*?[{") & set(pattern):
+        # A stream over the plain path of a single file fails; a pattern takes files and folders.
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     path = f"{folder.rstrip('/')}/{pattern}"
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
