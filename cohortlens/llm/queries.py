@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import benchmark_overlaps
@@ -12,15 +12,20 @@ from cohortlens.llm.embedding_links import embedding_links
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.packing import pack
 from cohortlens.llm.page_text import extract_text
+from cohortlens.llm.part_codes import part_codes, with_label_error
 from cohortlens.llm.quality import GradeModel, fit_grades, grade_documents
 from cohortlens.llm.repeated_passages import remove_repeats
 from cohortlens.llm.token_counts import with_token_counts
 from cohortlens.llm.token_files import token_checksums, write_token_files
+from cohortlens.llm.toxicity import fit_toxicity, score_toxicity
+from cohortlens.llm.whitening import whitened
 from cohortlens.plans.common import load
 
 #: Documents are graded toxic (0), poor (1) or good (2), and kept if good is at least this likely.
 GRADES, GOOD, LEAST_CHANCE = 3, 2, 0.5
 TOKEN_LIMIT = 1024
+#: One document in so many keeps its toxicity label for tests.
+HELD_OUT_SHARE = 5
 
 
 def tokenizer_file() -> str:
@@ -95,3 +100,29 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = load(spark, root, "pages").select("page_id", "url", "html")
     return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with its error, its label's error and a digest of the codebooks."""
+    codes = part_codes(load(spark, root, "embeddings"))
+    return with_label_error(codes.vectors).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its 16 strongest components, scaled to variance 1, with how well the fit holds."""
+    return whitened(load(spark, root, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic; labels of a fixed fifth of all ids are held out for tests."""
+    documents = load(spark, root, "documents").select("doc_id", "text")
+
+    def held_out() -> Column:
+        return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_SHARE == 0
+
+    model = fit_toxicity(documents, load(spark, root, "labels").where(~held_out()).select("doc_id", "toxic"))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
