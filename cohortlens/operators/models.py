@@ -82,7 +82,6 @@ def make_classifier(spec: ModelSpec, n_slots: int, weight_sum: float, *, num_tre
 class FittedModel:
     spec: ModelSpec
     pipeline: PipelineModel
-    slot_names: list[str]
 
     def stage(self, name: str):
         """A fitted stage by name: ``preprocessor``, ``class_weights`` or ``classifier``."""
@@ -104,7 +103,7 @@ def fit_model(train: DataFrame, spec: ModelSpec, **sizes) -> FittedModel:
     counts = class_counts(train, "label")
     train = spread(train, sum(counts.values()))
     prep_model = FeaturePreparation().fit(train)
-    n_slots = len(prep_model.slot_names())
+    n_slots = prep_model.n_slots()
     weights_est = BalancedClassWeights()
     if spec.weighted:
         weights_model = weights_est.fit(train)
@@ -114,7 +113,7 @@ def fit_model(train: DataFrame, spec: ModelSpec, **sizes) -> FittedModel:
     classifier = make_classifier(spec, n_slots, weight_sum, **sizes)
     stages = [prep_model, weights_model if spec.weighted else _unit_weights(), classifier]
     pipeline = Pipeline(stages=stages).fit(train)
-    return FittedModel(spec, pipeline, prep_model.slot_names())
+    return FittedModel(spec, pipeline)
 
 
 def _unit_weights() -> ClassWeightModel:
@@ -129,19 +128,21 @@ def score(model: FittedModel, rows: DataFrame, keep=("Id", "label")) -> DataFram
     return out.select(*keep, p1.alias("score"), (p1 > 0.5).cast("int").alias("prediction"))
 
 
-def importances(model: FittedModel) -> list[tuple[int, str, float]]:
-    """``(rank, slot name, importance)`` by importance descending, ties by slot descending."""
+def importances(spark: SparkSession, model: FittedModel) -> DataFrame:
+    """``rank``, ``feature`` and ``importance`` by importance descending, ties by slot descending."""
     values = model.stage("classifier").featureImportances.toArray().tolist()
     order = sorted(range(len(values)), key=lambda i: (-values[i], -i))
-    return [(r + 1, model.slot_names[i], float(values[i])) for r, i in enumerate(order)]
+    ranked = spark.createDataFrame([(i, r + 1, float(values[i])) for r, i in enumerate(order)], "slot int, rank int, importance double")
+    return ranked.join(model.stage("preprocessor").slots(spark), "slot").select("rank", "feature", "importance")
 
 
-def coefficients(model: FittedModel) -> list[tuple[int, str, float]]:
-    """``(slot, name, coefficient)`` of a logistic model, with slot -1 for the intercept."""
+def coefficients(spark: SparkSession, model: FittedModel) -> DataFrame:
+    """``slot``, ``feature`` and ``coefficient`` of a logistic model, with slot -1 for the intercept."""
     lr = model.stage("classifier")
-    rows = [(-1, "intercept", float(lr.intercept))]
-    rows += [(i, n, float(c)) for i, (n, c) in enumerate(zip(model.slot_names, lr.coefficients.toArray().tolist()))]
-    return rows
+    values = spark.createDataFrame(list(enumerate(lr.coefficients.toArray().tolist())), "slot int, coefficient double")
+    intercept = spark.createDataFrame([(-1, "intercept", float(lr.intercept))], "slot int, feature string, coefficient double")
+    named = values.join(model.stage("preprocessor").slots(spark), "slot").select("slot", "feature", "coefficient")
+    return intercept.unionByName(named)
 
 
 def save_pipeline(spark: SparkSession, model: FittedModel, path: str) -> None:

@@ -9,11 +9,11 @@ that is null in every training row gets no slot.  MLlib's ``Imputer`` and
 ``StandardScaler`` differ on several of these points (integer means, sample
 deviation, constant and all-null columns), hence this estimator.
 
-Fitting is one aggregate for the numeric statistics plus one distinct scan
-of the category columns (their vocabularies reach the driver, as with
-``StringIndexer``, so they must be low-cardinality columns such as gender and
-race).  Transforming is a column expression ending in ``array_to_vector``,
-so it stays inside whole-stage code generation.
+Fitting is one aggregate for the numeric statistics and one distinct scan of
+the category columns.  The distinct values become a table of slots, numbered
+where they lie, so their number has no limit: only how many each column has
+reaches the driver.  Transforming joins a row's values with that table and
+assembles a vector, sparse where that is smaller, without Python.
 """
 
 from __future__ import annotations
@@ -22,16 +22,17 @@ import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.ordering import running_totals
+from cohortlens.sources.workspace import staged
+
 NUMERIC_FEATURES = ("AGE", "bmi", "systolic_bp", "diastolic_bp", "heart_rate")
 CATEGORICAL_FEATURES = ("GENDER", "RACE")
-# Most one-hot slots the estimator builds; the vocabulary is held on the driver.
-MAX_CATEGORY_SLOTS = 10_000
 
 
 def fit_numeric_statistics(df: DataFrame, columns) -> list[dict]:
@@ -54,24 +55,23 @@ def fit_numeric_statistics(df: DataFrame, columns) -> list[dict]:
     return out
 
 
-def fit_categories(df: DataFrame, columns) -> list[tuple[str, str | None]]:
-    """Category slots: each column's distinct values by code point, then its null slot if any."""
-    if not columns:
-        return []
-    cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
-    seen = df.select(F.inline(cells)).distinct().limit(MAX_CATEGORY_SLOTS + 1).collect()
-    if len(seen) > MAX_CATEGORY_SLOTS:
-        raise ValueError(
-            f"categorical columns {list(columns)} have more than {MAX_CATEGORY_SLOTS} distinct values; "
-            "one-hot slots are meant for low-cardinality columns such as GENDER and RACE"
-        )
-    slots = []
-    for c in columns:
-        values = [r["v"] for r in seen if r["c"] == c]
-        slots += [(c, v) for v in sorted(v for v in values if v is not None)]
-        if any(v is None for v in values):
-            slots.append((c, None))
-    return slots
+def category_slots(df: DataFrame, columns, first: int = 0) -> DataFrame:
+    """Table of category slots from number ``first`` up: ``slot``, ``source`` column and ``category``.
+
+    A column's distinct values come in code-point order, a null last, and the
+    columns in the order given.  Values are numbered within ranges of that order,
+    so no task and no driver holds them all.
+    """
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("source"), F.col(c).cast("string").alias("category"))
+        for i, c in enumerate(columns)
+    ])
+    order = [F.col("position"), F.col("category").isNull(), F.col("category")]
+    ranges = df.select(F.inline(cells)).distinct().repartitionByRange(*order)
+    ranges = staged(ranges.select("*", F.spark_partition_id().alias("range"), F.lit(1).alias("one")), "categories")
+    numbered = running_totals(ranges, [], "range", order, ["one"])
+    slot = (F.col("cum_one") + F.lit(first - 1)).cast("int")
+    return staged(numbered.select(slot.alias("slot"), "source", "category"), "category-slots")
 
 
 class _PreparationParams(Params):
@@ -97,75 +97,116 @@ class FeaturePreparation(Estimator, _PreparationParams, DefaultParamsReadable, D
 
     def _fit(self, dataset: DataFrame) -> "FeaturePreparationModel":
         stats = fit_numeric_statistics(dataset, self.getOrDefault("numericCols"))
-        slots = fit_categories(dataset, self.getOrDefault("categoricalCols"))
+        columns = self.getOrDefault("categoricalCols")
         model = FeaturePreparationModel(
             keptNumeric=[s["feature"] for s in stats],
             fills=[float(s["fill"]) for s in stats],
             scales=[float(s["scale"]) for s in stats],
             stds=[float(s["std"]) for s in stats],
             present=[int(s["present"]) for s in stats],
-            slotColumns=[c for c, _ in slots],
-            slotValues=["" if v is None else v for _, v in slots],
-            slotIsNull=[1 if v is None else 0 for _, v in slots],
             outputCol=self.getOrDefault("outputCol"),
         )
+        if columns:
+            model.categories = category_slots(dataset, columns, len(stats))
+            counts = dict(model.categories.groupBy("source").count().collect())
+            model._set(categoricalCols=list(columns), slotCounts=[counts.get(c, 0) for c in columns])
+        return model
+
+
+class _PreparationWriter(MLWriter):
+    def __init__(self, instance: "FeaturePreparationModel"):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
+        if self.instance.categories is not None:
+            self.instance.categories.write.parquet(f"{path}/categories")
+
+
+class _PreparationReader(DefaultParamsReader):
+    def load(self, path: str) -> "FeaturePreparationModel":
+        model = super().load(path)
+        if model.getOrDefault("categoricalCols"):
+            model.categories = self.sparkSession.read.parquet(f"{path}/categories")
         return model
 
 
 class FeaturePreparationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted preparation: turns feature columns into one prepared vector column."""
+    """Fitted preparation: turns feature columns into one prepared vector column.
+
+    ``categories`` is the table of category slots; it is saved and loaded with the model.
+    """
 
     keptNumeric = Param(Params._dummy(), "keptNumeric", "numeric slots", typeConverter=TypeConverters.toListString)
     fills = Param(Params._dummy(), "fills", "fill values", typeConverter=TypeConverters.toListFloat)
     scales = Param(Params._dummy(), "scales", "scales", typeConverter=TypeConverters.toListFloat)
     stds = Param(Params._dummy(), "stds", "standard deviations after filling", typeConverter=TypeConverters.toListFloat)
     present = Param(Params._dummy(), "present", "training values present", typeConverter=TypeConverters.toListInt)
-    slotColumns = Param(Params._dummy(), "slotColumns", "column of each category slot",
-                        typeConverter=TypeConverters.toListString)
-    slotValues = Param(Params._dummy(), "slotValues", "value of each category slot",
-                       typeConverter=TypeConverters.toListString)
-    slotIsNull = Param(Params._dummy(), "slotIsNull", "1 for a null-value slot", typeConverter=TypeConverters.toListInt)
+    categoricalCols = Param(Params._dummy(), "categoricalCols", "category columns, in slot order",
+                            typeConverter=TypeConverters.toListString)
+    slotCounts = Param(Params._dummy(), "slotCounts", "slots of each category column", typeConverter=TypeConverters.toListInt)
     outputCol = Param(Params._dummy(), "outputCol", "vector column to create", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, keptNumeric=None, fills=None, scales=None, stds=None, present=None, slotColumns=None,
-                 slotValues=None, slotIsNull=None, outputCol=None):
+    def __init__(self, *, keptNumeric=None, fills=None, scales=None, stds=None, present=None, outputCol=None):
         super().__init__()
+        self.categories: DataFrame | None = None
         self._setDefault(outputCol="features", keptNumeric=[], fills=[], scales=[], stds=[], present=[],
-                         slotColumns=[], slotValues=[], slotIsNull=[])
+                         categoricalCols=[], slotCounts=[])
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
+    def write(self) -> MLWriter:
+        return _PreparationWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _PreparationReader(cls)
+
     def statistics(self) -> list[tuple[str, int, float, float, float]]:
         """``(feature, present, fill, std, scale)`` per numeric slot."""
         g = self.getOrDefault
         return list(zip(g("keptNumeric"), g("present"), g("fills"), g("stds"), g("scales")))
 
-    def slots(self) -> list[tuple[int, str, str, str | None]]:
-        """``(slot, name, source column, category value)`` per slot, numeric slots first."""
-        g = self.getOrDefault
-        out = [(i, f"num__{c}", c, None) for i, c in enumerate(g("keptNumeric"))]
-        base = len(out)
-        for j, (c, v, null) in enumerate(zip(g("slotColumns"), g("slotValues"), g("slotIsNull"))):
-            out.append((base + j, f"cat__{c}_nan" if null else f"cat__{c}_{v}", c, None if null else v))
-        return out
-
-    def slot_names(self) -> list[str]:
-        return [name for _, name, _, _ in self.slots()]
+    def n_slots(self) -> int:
+        return len(self.getOrDefault("keptNumeric")) + sum(self.getOrDefault("slotCounts"))
 
-    def feature_array(self) -> Column:
-        """The prepared features as an ``array<double>`` column expression."""
-        g = self.getOrDefault
-        parts = [
-            (F.coalesce(F.col(c).cast("double"), F.lit(fill)) - F.lit(fill)) / F.lit(scale)
-            for c, fill, scale in zip(g("keptNumeric"), g("fills"), g("scales"))
-        ]
-        for c, v, null in zip(g("slotColumns"), g("slotValues"), g("slotIsNull")):
-            hit = F.col(c).isNull() if null else (F.col(c).cast("string") == F.lit(v))
-            parts.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)))
-        return F.array(*parts) if parts else F.array().cast("array<double>")
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """One row per slot, numeric ones first: ``slot``, ``feature`` name, ``source`` column, ``category`` value."""
+        numeric = spark.createDataFrame(
+            [(i, f"num__{c}", c, None) for i, c in enumerate(self.getOrDefault("keptNumeric"))],
+            "slot int, feature string, source string, category string",
+        )
+        if self.categories is None:
+            return numeric
+        name = F.concat(F.lit("cat__"), F.col("source"), F.lit("_"), F.coalesce("category", F.lit("nan")))
+        return numeric.unionByName(self.categories.withColumn("feature", name))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(self.feature_array()))
+        g = self.getOrDefault
+        numbers = {
+            f"_number{i}": (F.coalesce(F.col(c).cast("double"), F.lit(fill)) - F.lit(fill)) / F.lit(scale)
+            for i, (c, fill, scale) in enumerate(zip(g("keptNumeric"), g("fills"), g("scales")))
+        }
+        rows, first, places = dataset.withColumns(numbers) if numbers else dataset, len(numbers), []
+        for i, (c, size) in enumerate(zip(g("categoricalCols"), g("slotCounts"))):
+            if not size:
+                continue
+            own = self.categories.where(F.col("source") == c).select(
+                F.col("category").alias(f"_value{i}"), (F.col("slot") - first).cast("double").alias(f"_slot{i}"))
+            rows = rows.join(own, F.col(c).cast("string").eqNullSafe(F.col(f"_value{i}")), "left")
+            # A value unseen in training takes the place past the last one, which the encoder drops.
+            place = F.coalesce(f"_slot{i}", F.lit(float(size)))
+            rows = rows.withColumn(f"_place{i}", place.alias("place", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}))
+            places.append(f"_place{i}")
+            first += size
+        marks = [f"{place}_marks" for place in places]
+        if places:
+            rows = OneHotEncoder(inputCols=places, outputCols=marks).fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=[*numbers, *marks], outputCol="_vector", handleInvalid="keep").transform(rows)
+        # Without the encoder's notes on each slot, learners treat all slots as numbers.
+        vector = F.col("_vector").alias(g("outputCol"), metadata={"ml_attr": {"num_attrs": self.n_slots()}})
+        return rows.select(*[c for c in dataset.columns if c != g("outputCol")], vector)
 
 
 def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:

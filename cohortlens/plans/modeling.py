@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +45,14 @@ def preparation_statistics(spark: SparkSession, root: str) -> DataFrame:
 def feature_slots(spark: SparkSession, root: str) -> DataFrame:
     """Names of the design-matrix slots, fitted on the whole cohort."""
     prep = FeaturePreparation().fit(cohort_features(spark, root))
-    return spark.createDataFrame(prep.slots(), "slot int, feature string, source string, category string")
+    return prep.slots(spark)
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's prepared feature vector (as an array) and label."""
     features = cohort_features(spark, root)
     prep = FeaturePreparation().fit(features)
-    return features.select("Id", prep.feature_array().alias("features"), F.col("MORTALITY").alias("label"))
+    return prep.transform(features).select("Id", vector_to_array("features").alias("features"), F.col("MORTALITY").alias("label"))
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the weighted ridge logistic regression on the whole cohort."""
     fitted = ml.fit_model(labelled(cohort_features(spark, root)), ml.LOGISTIC)
-    return spark.createDataFrame(ml.coefficients(fitted), "slot int, feature string, coefficient double")
+    return ml.coefficients(spark, fitted)
 
 
 def split_class_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +80,7 @@ def split_class_balance(spark: SparkSession, root: str) -> DataFrame:
 def _importances(spark: SparkSession, root: str, spec: ml.ModelSpec) -> DataFrame:
     split = split_features(spark, root)
     fitted = ml.fit_model(split.where(~F.col("is_test")), spec)
-    return spark.createDataFrame(ml.importances(fitted), "rank int, feature string, importance double")
+    return ml.importances(spark, fitted)
 
 
 def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
@@ -121,9 +122,7 @@ def train_and_evaluate(spark: SparkSession, split: DataFrame, spec: ml.ModelSpec
         f"{folder}/classification_report"
     )
     if spec.key != ml.LOGISTIC.key:
-        spark.createDataFrame(ml.importances(fitted), "rank int, feature string, importance double").coalesce(
-            1
-        ).write.mode("overwrite").parquet(f"{folder}/feature_importances")
+        ml.importances(spark, fitted).coalesce(1).write.mode("overwrite").parquet(f"{folder}/feature_importances")
     return result
 
 

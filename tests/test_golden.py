@@ -3,11 +3,12 @@
 import math
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortlens.operators import features as feat
 from cohortlens.operators import ordering
-from cohortlens.operators.preparation import FeaturePreparation, balanced_weights
+from cohortlens.operators.preparation import FeaturePreparation, FeaturePreparationModel, balanced_weights
 
 PATIENTS = [
     ("p1", "1945-01-15", "2020-03-01", "M", "white"),
@@ -95,13 +96,20 @@ def _prep(spark, rows, schema):
                                   categoricalCols=[c for c in df.columns if c.startswith("c")]).fit(df)
 
 
+def _names(spark, model):
+    return [r["feature"] for r in model.slots(spark).orderBy("slot").collect()]
+
+
+def _vectors(model, df):
+    return [r[0] for r in model.transform(df).select(vector_to_array("features")).collect()]
+
+
 def test_impute_then_scale(spark):
     df, model = _prep(spark, [(1.0,), (3.0,), (None,)], "x double")
     (name, present, fill, std, scale), = model.statistics()
     assert (present, fill) == (2, 2.0)
     assert std == pytest.approx(0.816497, abs=1e-6)
-    out = [r[0] for r in df.select(model.feature_array().alias("f")).collect()]
-    assert [v[0] for v in out] == pytest.approx([-1.224745, 1.224745, 0.0], abs=1e-6)
+    assert [v[0] for v in _vectors(model, df)] == pytest.approx([-1.224745, 1.224745, 0.0], abs=1e-6)
 
 
 def test_integer_column_mean_is_real(spark):
@@ -112,22 +120,22 @@ def test_integer_column_mean_is_real(spark):
 def test_constant_column_scale_one(spark):
     train, model = _prep(spark, [(5.0,), (5.0,)], "x double")
     test = spark.createDataFrame([(7.0,)], "x double")
-    assert test.select(model.feature_array()).first()[0] == [2.0]
+    assert _vectors(model, test) == [[2.0]]
 
 
 def test_all_null_column_is_dropped(spark):
     _, model = _prep(spark, [(None, 1.0), (None, 2.0)], "x1 double, x2 double")
-    assert model.slot_names() == ["num__x2"]
+    assert _names(spark, model) == ["num__x2"]
 
 
 def test_one_hot_unseen_and_null(spark):
     _, model = _prep(spark, [("M",), ("F",), ("M",)], "c string")
-    assert model.slot_names() == ["cat__c_F", "cat__c_M"]
+    assert _names(spark, model) == ["cat__c_F", "cat__c_M"]
     probe = spark.createDataFrame([("F",), ("M",), ("X",), (None,)], "c string")
-    assert [r[0] for r in probe.select(model.feature_array()).collect()] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
+    assert _vectors(model, probe) == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
     _, with_null = _prep(spark, [("M",), ("F",), (None,)], "c string")
-    assert with_null.slot_names() == ["cat__c_F", "cat__c_M", "cat__c_nan"]
-    assert probe.select(with_null.feature_array()).collect()[3][0] == [0.0, 0.0, 1.0]
+    assert _names(spark, with_null) == ["cat__c_F", "cat__c_M", "cat__c_nan"]
+    assert _vectors(with_null, probe)[3] == [0.0, 0.0, 1.0]
 
 
 def test_balanced_weights():
@@ -161,11 +169,19 @@ def test_running_totals_across_many_buckets(spark):
         assert r["cum_v"] == sum(range(int(r["g"]), int(r["v"]) + 1, 3))
 
 
-def test_high_cardinality_category_is_refused(spark, monkeypatch):
-    from cohortlens.operators import preparation
-
-    monkeypatch.setattr(preparation, "MAX_CATEGORY_SLOTS", 5)
-    df = spark.range(50).selectExpr("cast(id as string) as GENDER", "'x' as RACE")
-    with pytest.raises(ValueError, match="more than 5 distinct values"):
-        preparation.fit_categories(df, ["GENDER", "RACE"])
-    assert len(preparation.fit_categories(df.limit(3), ["GENDER", "RACE"])) == 4
+def test_many_category_values_get_a_slot_each(spark, scratch_dir):
+    """20,000 values, one of them in half of all rows, survive a round trip through storage."""
+    n = 20_000
+    value = F.when(F.col("id") < n, F.format_string("v%05d", "id")).otherwise("v00007")
+    df = spark.range(2 * n).select(F.col("id"), value.alias("c1"), F.when(F.col("id") % 2 == 0, "even").alias("c2"))
+    model = FeaturePreparation(numericCols=[], categoricalCols=["c2", "c1"]).fit(df)
+    assert model.n_slots() == n + 2
+    names = _names(spark, model)
+    assert names[:3] == ["cat__c2_even", "cat__c2_nan", "cat__c1_v00000"] and names[-1] == "cat__c1_v19999"
+    model.write().overwrite().save(f"{scratch_dir}/model")
+    loaded = FeaturePreparationModel.load(f"{scratch_dir}/model")
+    rows = loaded.transform(df).select("id", "features").collect()
+    assert len(rows) == 2 * n
+    for r in rows:
+        expected = [r["id"] % 2, 2 + (r["id"] if r["id"] < n else 7)]
+        assert r["features"].size == n + 2 and r["features"].indices.tolist() == expected

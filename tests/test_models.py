@@ -113,7 +113,8 @@ def test_boosted_importances_rank_every_slot(spark):
     assert [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
     assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
     split = modeling.split_features(spark, root).where(~F.col("is_test"))
-    assert sorted(r["feature"] for r in imp) == sorted(ml.fit_model(split, ml.LOGISTIC).slot_names)
+    slots = ml.fit_model(split, ml.LOGISTIC).stage("preprocessor").slots(spark).collect()
+    assert sorted(r["feature"] for r in imp) == sorted(r["feature"] for r in slots)
 
 
 def test_test_set_predictions_cover_the_shared_test_split(spark):
