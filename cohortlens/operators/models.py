@@ -153,5 +153,10 @@ def save_pipeline(spark: SparkSession, model: FittedModel, path: str) -> None:
     ).parquet(f"{path}/stage_names")
 
 
-def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def load_model(spec: ModelSpec, path: str) -> FittedModel:
+    """A model saved by ``save_pipeline``, ready to score."""
+    return FittedModel(spec, load_pipeline(path))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import features as feat
 from cohortlens.operators import ordering
 from cohortlens.plans.common import load
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, require_columns
 
 
 def patient_features(spark: SparkSession, root: str, as_of: str = feat.DEFAULT_AS_OF) -> DataFrame:
@@ -21,6 +21,13 @@ def patient_features_from_csv(spark: SparkSession, folder: str, as_of: str = fea
     return feat.patient_features(patients, observations, as_of)
 
 
+def stored_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table that an earlier job stored at ``path``, its columns bound by name."""
+    table = spark.read.parquet(path)
+    require_columns(table, "features", feat.FEATURE_COLUMNS)
+    return table.select(*feat.FEATURE_COLUMNS)
+
+
 def mortality_label(spark: SparkSession, root: str) -> DataFrame:
     """Died or not per patient, from the presence of a death date."""
     return feat.mortality_label(load(spark, root, "patients"))

@@ -13,7 +13,7 @@ from cohortlens.operators import models as ml
 from cohortlens.operators import ordering
 from cohortlens.operators.features import DEFAULT_AS_OF, mortality_label
 from cohortlens.operators.preparation import FeaturePreparation, balanced_weights, class_counts
-from cohortlens.plans.cohort import patient_features
+from cohortlens.plans.cohort import patient_features, patient_features_from_csv, stored_features
 from cohortlens.plans.common import load
 from cohortlens.plans.store import compare_models
 from cohortlens.sources.store import write_text_object
@@ -26,9 +26,13 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.withColumn("label", F.col("MORTALITY"))
 
 
-def split_features(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def split_rows(features: DataFrame, seed: int = 42) -> DataFrame:
     """Feature rows with the shared ``is_test`` flag, written once so that every model reads one copy."""
-    return staged(ordering.train_test_split(labelled(patient_features(spark, root)), "Id", seed), "split")
+    return staged(ordering.train_test_split(labelled(features), "Id", seed), "split")
+
+
+def split_features(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return split_rows(patient_features(spark, root), seed)
 
 
 def cohort_features(spark: SparkSession, root: str) -> DataFrame:
@@ -146,6 +150,16 @@ def mortality_boosted_trees(spark: SparkSession, root: str, store_root: str | No
     return _train_one(spark, root, ml.BOOSTED, store_root)
 
 
+def mortality_from_csv(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Train, evaluate and publish the logistic regression straight from a folder of CSV exports."""
+    return train_and_evaluate(spark, split_rows(patient_features_from_csv(spark, folder)), ml.LOGISTIC, store_root)
+
+
+def mortality_from_feature_table(spark: SparkSession, path: str, store_root: str) -> DataFrame:
+    """The same from a stored feature table, without reading any export."""
+    return train_and_evaluate(spark, split_rows(stored_features(spark, path)), ml.LOGISTIC, store_root)
+
+
 def mortality_model_suite(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Train, evaluate and publish all three models on one shared split, then compare them.
 
@@ -172,17 +186,28 @@ def mortality_classification_reports(spark: SparkSession, root: str, store_root:
     ])
 
 
-def score_all_patients(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Score every patient with each of the three models (fitted on training rows) and write the table."""
+def save_models(spark: SparkSession, split: DataFrame, models_root: str, specs=tuple(ml.MODELS.values())) -> None:
+    """Fit each model on the training rows of a split and save it as ``<models_root>/<model key>``."""
+    for spec in specs:
+        ml.save_pipeline(spark, ml.fit_model(split.where(~F.col("is_test")), spec), f"{models_root.rstrip('/')}/{spec.key}")
+
+
+def score_all_patients(spark: SparkSession, root: str, out_path: str | None = None, models_root: str | None = None) -> DataFrame:
+    """Score every patient with each of the three models and write the table, replacing an earlier one.
+
+    ``models_root`` holds models that ``save_models`` stored before; without it
+    they are fitted on the training patients first.
+    """
     out_path = out_path or new_work_dir(spark, "patient-scores")
     split = split_features(spark, root)
-    train = split.where(~F.col("is_test"))
-    parts = []
-    for spec in ml.MODELS.values():
-        fitted = ml.fit_model(train, spec)
-        parts.append(ml.score(fitted, split, keep=("Id", "is_test", "label")).select(
-            F.lit(spec.key).alias("model"), "Id", "is_test", "label", "score", "prediction"))
-    table = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    if models_root is None:
+        models_root = new_work_dir(spark, "models")
+        save_models(spark, split, models_root)
+    table = reduce(DataFrame.unionByName, [
+        ml.score(ml.load_model(spec, f"{models_root.rstrip('/')}/{spec.key}"), split, keep=("Id", "is_test", "label")).select(
+            F.lit(spec.key).alias("model"), "Id", "is_test", "label", "score", "prediction")
+        for spec in ml.MODELS.values()
+    ])
     table.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -203,7 +228,7 @@ def fitted_preparation_model(spark: SparkSession, root: str, path: str | None =
     split = split_features(spark, root)
     fitted = ml.fit_model(split.where(~F.col("is_test")), ml.LOGISTIC)
     ml.save_pipeline(spark, fitted, path)
-    reloaded = ml.load_pipeline(spark, path)
+    reloaded = ml.load_pipeline(path)
     n_scored = reloaded.transform(split.where(F.col("is_test"))).count()
     rows = [(i, name, type(stage).__name__, stage.uid, int(n_scored))
             for i, (name, stage) in enumerate(zip(ml.STAGE_NAMES, reloaded.stages))]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.missing import null_if_missing
 from cohortlens.operators import evaluation as ev
 from cohortlens.plans.common import load
-from cohortlens.sources.store import publish_per_folder, write_text_object
-from cohortlens.sources.workspace import new_work_dir
+from cohortlens.sources.store import publish_tables, publish_texts
+from cohortlens.sources.workspace import new_work_dir, staged
 
 BY = ["run_id"]
 CARRY = ["model_key"]
@@ -111,27 +111,16 @@ def publish_run_summaries(spark: SparkSession, root: str, store_root: str | None
     and text.
     """
     store_root = store_root or new_work_dir(spark, "artifact-store")
-    staging = new_work_dir(spark, "publish-staging")
     rows = scored(spark, root)
     latest = rows.groupBy("model_key").agg(F.max("run_id").alias("run_id"))
-    rows = rows.join(latest, ["model_key", "run_id"], "left_semi")
-
-    summaries = _summaries(rows).select(
-        "model_key", F.concat(F.lit("ml_outputs/"), F.col("model_key"), F.lit("/metrics_summary.txt")).alias("path"),
-        "summary",
-    )
-    summaries.write.mode("overwrite").parquet(f"{staging}/summaries")
-    counts = ev.confusion_counts(rows, BY, CARRY)
-    ev.confusion_grid(counts, [*BY, *CARRY]).write.partitionBy("model_key").mode("overwrite").parquet(f"{staging}/grid")
-    with_key = rows.select(*BY, *CARRY).distinct()
-    series = ev.roc_series(ev.roc_curve(rows, BY), ev.roc_auc(rows, BY), BY).join(with_key, BY)
-    series.write.partitionBy("model_key").mode("overwrite").parquet(f"{staging}/roc")
-
-    staged = spark.read.parquet(f"{staging}/summaries")
-    published = staged.select("model_key", "summary").collect()  # one short text per model
-    for r in published:
-        write_text_object(spark, f"{store_root.rstrip('/')}/ml_outputs/{r['model_key']}/metrics_summary.txt", r["summary"])
-    keys = [r["model_key"] for r in published]
-    publish_per_folder(spark, f"{staging}/grid", "model_key", keys, store_root, "confusion_grid")
-    publish_per_folder(spark, f"{staging}/roc", "model_key", keys, store_root, "roc_series")
-    return staged
+    rows = staged(rows.join(latest, ["model_key", "run_id"], "left_semi"), "latest-runs")
+
+    path = F.concat(F.lit("ml_outputs/"), F.col("model_key"), F.lit("/metrics_summary.txt"))
+    summaries = staged(_summaries(rows).select("model_key", path.alias("path"), "summary"), "summaries")
+    keys = [r["model_key"] for r in summaries.select("model_key").collect()]  # names of folders only
+    grid = ev.confusion_grid(ev.confusion_counts(rows, BY, CARRY), [*BY, *CARRY])
+    publish_tables(grid, "model_key", keys, store_root, "confusion_grid")
+    series = ev.roc_series(ev.roc_curve(rows, BY), ev.roc_auc(rows, BY), BY).join(rows.select(*BY, *CARRY).distinct(), BY)
+    publish_tables(series, "model_key", keys, store_root, "roc_series")
+    publish_texts(summaries, "model_key", "summary", store_root, "metrics_summary.txt")
+    return summaries

@@ -15,14 +15,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlens.functions.dates import try_date
 from cohortlens.functions.missing import is_present
+from cohortlens.functions.text import parse_decimal
 from cohortlens.operators import evaluation as ev
+from cohortlens.operators import models as ml
 from cohortlens.operators.features import (
-    PATIENT_COLUMNS, VITALS, clean_patients, filter_vitals, reading_rank, usable_readings, vital_number,
+    DEFAULT_AS_OF, PATIENT_COLUMNS, VITALS, clean_patients, filter_vitals, reading_rank, usable_readings, vital_number,
 )
+from cohortlens.sources.workspace import staged
 from cohortlens.streaming.tables import KeyedUpdateLog, file_stream
 
 VITALS_TEXT_SCHEMA = StructType(
@@ -171,3 +174,35 @@ class FeatureRefresh:
         """
         table = self.features.read(self.spark)
         return table.withColumns({a: vital_number(F.col(a), a) for _, a in VITALS})
+
+
+SCORE_SCHEMA = StructType([
+    StructField("Id", StringType()), StructField("score", DoubleType()), StructField("prediction", IntegerType()),
+])
+
+
+def stream_mortality_scores(spark: SparkSession, folder: str, pattern: str, patients: DataFrame, model: ml.FittedModel,
+                            out_root: str, as_of: str = DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every patient's risk of death current while measurements arrive; return the score table.
+
+    The model is given and never refitted.  All patients are scored without
+    readings first; then each micro-batch scores the patients whose latest
+    vitals it changed, and replaces their rows.  A latest value that is not a
+    number counts as missing until another reading takes its place.  Readings of
+    unknown patients change nothing.
+    """
+    people = staged(clean_patients(patients, as_of).withColumn("label", F.col("MORTALITY")), "scored-patients")
+    log = KeyedUpdateLog(f"{out_root}/scores", ["Id"], SCORE_SCHEMA)
+
+    def scored(vitals: DataFrame, how: str) -> DataFrame:
+        numbers = vitals.select(F.col("PATIENT").alias("Id"), *[parse_decimal(F.col(a)).alias(a) for _, a in VITALS])
+        return ml.score(model, people.join(numbers, "Id", how), keep=("Id",))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(scored(batch, "inner"), batch_id + 1)
+
+    # Batch 0 of the log; a resumed job writes the same rows again, and later batches go first.
+    log.write_batch(scored(spark.createDataFrame([], VITALS_TEXT_SCHEMA), "left"), 0)
+    stream = file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
+    run_until_caught_up(latest_vitals_state(stream), update, f"{out_root}/checkpoints/scores")
+    return log.read(spark)

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators import models as ml
+from cohortlens.plans import modeling
+from cohortlens.plans.common import load
 from cohortlens.sources.workspace import new_work_dir
 from cohortlens.streaming import jobs
 
@@ -40,3 +43,17 @@ def patient_features_refresh(spark: SparkSession, root: str, out_root: str | Non
     refresh.process_observations(root, "observations.parquet")
     refresh.process_patients(root, "patients.parquet")
     return refresh.table()
+
+
+def live_mortality_scores(spark: SparkSession, root: str, models_root: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Every patient's risk of death, kept current over the streaming measurement log by a saved model.
+
+    ``models_root`` holds models that ``modeling.save_models`` stored; without
+    it the logistic model is fitted and saved before the stream starts.
+    """
+    out_root = out_root or new_work_dir(spark, "live-scores")
+    if models_root is None:
+        models_root = new_work_dir(spark, "models")
+        modeling.save_models(spark, modeling.split_features(spark, root), models_root, [ml.LOGISTIC])
+    model = ml.load_model(ml.LOGISTIC, f"{models_root.rstrip('/')}/{ml.LOGISTIC.key}")
+    return jobs.stream_mortality_scores(spark, root, "observations.parquet", load(spark, root, "patients"), model, out_root)

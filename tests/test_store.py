@@ -123,6 +123,28 @@ def test_published_folders_keep_their_names(spark, scratch_dir):
         assert {r["run_id"] for r in grid.collect()} == {i}
 
 
+def _score_table(spark, models, folder, flip):
+    rows = [(i, f"m{i}", f"p{j}", j % 2, (j + i + flip) % 5 / 5, int((j + i + flip) % 5 > 2)) for i in range(models) for j in range(12)]
+    schema = "run_id long, model_key string, patient_id string, label int, score double, prediction int"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "test_scores.parquet"))
+    return folder
+
+
+def test_publishing_takes_as_many_jobs_for_any_number_of_models_and_replaces_old_results(spark, scratch_dir):
+    jobs, target = [], os.path.join(scratch_dir, "store")
+    for flip, models in enumerate((3, 40)):
+        source = _score_table(spark, models, os.path.join(scratch_dir, f"in{models}"), flip)
+        spark.sparkContext.setJobGroup(f"publish-{models}", "publish")
+        published = runs.publish_run_summaries(spark, source, target)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"publish-{models}")))
+        spark.sparkContext.setJobGroup("tests", "tests")
+        assert published.count() == models
+        series = runs.run_roc_series(spark, source).where("run_id = 1").drop("run_id")
+        stored = spark.read.parquet(os.path.join(target, "ml_outputs", "m1", "roc_series")).select(series.columns)
+        assert series.exceptAll(stored).count() == 0 and stored.exceptAll(series).count() == 0
+    assert abs(jobs[1] - jobs[0]) <= 3, jobs
+
+
 def test_display_name_is_the_text_of_the_model_line(spark):
     names = ["42", "1e3", "nan", " My  model "]
     summaries = spark.createDataFrame([(str(i), f"Model: {n}\nAUC: 0.5") for i, n in enumerate(names)], "model_key string, content string")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluation as ev
 from cohortlens.operators import features as feat
-from cohortlens.plans import cohort, runs
+from cohortlens.operators import models as ml
+from cohortlens.plans import cohort, modeling, runs
 from cohortlens.streaming import jobs, queries
 from cohortlens.streaming.incremental import BatchLoadedTable
 from tests.conftest import data_dir
@@ -105,3 +106,28 @@ def test_refresh_survives_a_text_reading_that_is_replaced(spark, scratch_dir):
         refresh.process_observations(scratch_dir, "observations.parquet")
     refresh.process_patients(scratch_dir, "patients.parquet")
     assert [r["heart_rate"] for r in refresh.table().collect()] == [80.0]
+
+
+def test_live_scores_equal_batch_scores_after_a_stop(spark, scratch_dir):
+    """Half of the readings arrive before the stop, the others after it."""
+    root = data_dir("sf0.001")
+    patients = spark.read.parquet(os.path.join(root, "patients.parquet"))
+    obs = spark.read.parquet(os.path.join(root, "observations.parquet"))
+    src, held, out, models = (os.path.join(scratch_dir, d) for d in ("src", "held", "out", "models"))
+    os.makedirs(src)
+    os.makedirs(held)
+    _split_into_files(spark, obs, src, "obs", 4)
+    split = modeling.split_features(spark, root)
+    modeling.save_models(spark, split, models, [ml.LOGISTIC])
+    for i in (0, 1):
+        os.rename(os.path.join(src, f"obs-{i}.parquet"), os.path.join(held, f"obs-{i}.parquet"))
+    for resumed in (False, True):
+        if resumed:
+            for i in (0, 1):
+                os.rename(os.path.join(held, f"obs-{i}.parquet"), os.path.join(src, f"obs-{i}.parquet"))
+        loaded = ml.load_model(ml.LOGISTIC, os.path.join(models, ml.LOGISTIC.key))
+        table = jobs.stream_mortality_scores(spark, src, "obs-*.parquet", patients, loaded, out, max_files_per_trigger=1)
+        assert table.count() == patients.count()
+    batch = {r["Id"]: r for r in ml.score(ml.fit_model(split.where("not is_test"), ml.LOGISTIC), split).collect()}
+    for r in table.collect():
+        assert abs(r["score"] - batch[r["Id"]]["score"]) < 1e-6 and r["prediction"] == batch[r["Id"]]["prediction"]
