@@ -10,11 +10,12 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.sources.workspace import staged
+from cohortlens.llm import arrays
 
 #: An argument ``{"$result": "<call id>"}`` stands for the result of another call.
 REFERENCE = r'"\$result"\s*:\s*"([^"]+)"'
@@ -34,9 +35,44 @@ _CHECKED = frozenset("type enum required properties additionalProperties items m
 _REMARKS = frozenset("title description default examples deprecated readOnly writeOnly format definitions $defs $schema $id $comment".split())
 
 
+#: What the value of a checked keyword must be; a schema that breaks this can't be checked.
+_SHAPES = {"enum": list, "required": list, "properties": dict, "items": dict, "minimum": (int, float), "maximum": (int, float)}
+
+
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no spare white space and text as it is."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare white space and text as it is, but for halves of characters."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return json.dumps(value, sort_keys=True, separators=(",", ":"))
+    return text
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parsed(text: str | None) -> object:
+    """The value of a JSON text; ``NaN`` and ``Infinity`` are errors like any other bad text."""
+    return json.loads(text or "", parse_constant=_no_constant)
+
+
+def _same(one: object, other: object) -> bool:
+    """Equal as JSON: 1 and 1.0 are, true and 1 aren't."""
+    if isinstance(one, bool) or isinstance(other, bool):
+        return one is other
+    if isinstance(one, list) and isinstance(other, list):
+        return len(one) == len(other) and all(map(_same, one, other))
+    if isinstance(one, dict) and isinstance(other, dict):
+        return one.keys() == other.keys() and all(_same(v, other[k]) for k, v in one.items())
+    return one == other
+
+
+def _is(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
 
 
 def unchecked_keyword(schema: object) -> str | None:
@@ -47,6 +83,11 @@ def unchecked_keyword(schema: object) -> str | None:
         return unknown[0]
     if not isinstance(schema.get("additionalProperties", True), bool):
         return "additionalProperties"
+    if wrong := [word for word, shape in _SHAPES.items() if word in schema and (not isinstance(schema[word], shape) or isinstance(schema[word], bool))]:
+        return wrong[0]
+    kinds = schema.get("type", [])
+    if unknown := [k for k in (kinds if isinstance(kinds, list) else [kinds]) if not isinstance(k, str) or k not in _TYPES]:
+        return f"type {unknown[0]}"
     inner = [*schema.get("properties", {}).values(), *([schema["items"]] if "items" in schema else [])]
     return next((found for part in inner if (found := unchecked_keyword(part))), None)
 
@@ -62,12 +103,11 @@ def schema_error(value: object, schema: dict, place: str = "arguments") -> str |
         return None
     kinds = schema.get("type", list(_TYPES))
     kinds = kinds if isinstance(kinds, list) else [kinds]
-    fits = [isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds]
-    if not any(fits):
+    if not any(_is(value, kind) for kind in kinds):
         return f"{place} is not {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
+    if "enum" in schema and not any(_same(value, permitted) for permitted in schema["enum"]):
         return f"{place} is not one of the permitted values"
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         return f"{place} is out of range"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -85,19 +125,29 @@ def schema_error(value: object, schema: dict, place: str = "arguments") -> str |
     return None
 
 
+def _argument_problem(arguments: object, parameters: str | None) -> str | None:
+    """What is wrong with parsed arguments by the JSON text of their schema, or None."""
+    if parameters is None:
+        return "unknown tool"
+    try:
+        schema = parsed(parameters)
+    except (ValueError, RecursionError):
+        return "schema is not JSON"
+    unchecked = unchecked_keyword(schema)
+    return f"schema has {unchecked}, which is not checked" if unchecked else schema_error(arguments, schema)
+
+
 def _serialised(row: dict) -> tuple[str | None, str]:
     """What is wrong with a call, and its canonical JSON."""
-    problem, arguments = None, row["arguments"]
+    arguments = row["arguments"]
     try:
-        arguments = json.loads(arguments or "")
+        arguments = parsed(arguments)
+        problem = _argument_problem(arguments, row["parameters"])
+        canonical(arguments)
     except ValueError:
         problem = "arguments are not JSON"
-    if row["parameters"] is None:
-        problem = problem or "unknown tool"
-    elif problem is None:
-        schema = json.loads(row["parameters"])
-        unchecked = unchecked_keyword(schema)
-        problem = f"schema has {unchecked}, which is not checked" if unchecked else schema_error(arguments, schema)
+    except RecursionError:
+        arguments, problem = row["arguments"], "arguments are nested too deeply"
     if row["level"] is None:
         problem = problem or "calls wait for each other"
     if row["n_results"] != 1:
@@ -115,30 +165,59 @@ def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns)
 
 
+def levels(n: int, used: np.ndarray, user: np.ndarray) -> np.ndarray:
+    """Level of each of ``n`` calls where ``user[i]`` uses ``used[i]``: one above the highest call used, -1 in or behind a cycle."""
+    order = np.argsort(used, kind="stable")
+    first = np.searchsorted(used[order], np.arange(n + 1)).tolist()
+    users, waits = user[order].tolist(), np.bincount(user, minlength=n).tolist()
+    level = [0 if not w else -1 for w in waits]
+    ready = [call for call in range(n) if not waits[call]]
+    highest = [0] * n
+    for call in ready:
+        for above in users[first[call] : first[call + 1]]:
+            highest[above] = max(highest[above], level[call] + 1)
+            waits[above] -= 1
+            if not waits[above]:
+                level[above] = highest[above]
+                ready.append(above)
+    return np.array(level, np.int32)
+
+
+def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Levels of all calls of whole conversations; ``key`` and ``uses`` hold hashes of identifiers."""
+    for table in arrays.whole_keys(batches, "conv_id"):
+        table = table.combine_chunks()
+        keys, first, call = np.unique(table.column("key").to_numpy(), return_index=True, return_inverse=True)
+        uses = table.column("uses").combine_chunks()
+        used = uses.flatten().to_numpy()
+        user = np.repeat(call, np.diff(uses.offsets.to_numpy()))
+        at = np.minimum(np.searchsorted(keys, used), len(keys) - 1)
+        known = keys[at] == used
+        level = levels(len(keys), at[known], user[known])
+        settled = level >= 0
+        rows = table.select(["conv_id", "call_id"]).take(pa.array(first[settled])).append_column("level", pa.array(level[settled]))
+        yield from rows.to_batches()
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """``(conv_id, call_id, level)``: 0 for calls that use no other call's result, else one above those used.
 
-    Calls that wait for each other, and those behind them, get no row. Every
-    round settles one level, so rounds follow the longest chain of calls.
+    Calls that wait for each other, and those behind them, get no row. A
+    conversation is ordered by one task, which holds its identifiers and hashes
+    but none of its texts: about 100 bytes a call, however long the texts or the
+    chains are.
     """
-    keys = ["conv_id", "call_id"]
-    known = staged(calls.where("conv_id is not null and call_id is not null").groupBy(keys).agg(F.max("arguments").alias("arguments")), "calls")
-    uses = staged(
-        known.select("conv_id", "call_id", F.explode(F.expr(f"regexp_extract_all(arguments, r'{REFERENCE}', 1)")).alias("used"))
-        .join(known.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"])
-        .distinct(),
-        "call-uses",
+    uses = F.expr(f"regexp_extract_all(coalesce(arguments, ''), r'{REFERENCE}', 1)")
+    return (
+        calls.where("conv_id is not null and call_id is not null")
+        .select(
+            "conv_id", "call_id", F.xxhash64("conv_id", "call_id").alias("key"),
+            F.transform(uses, lambda used: F.xxhash64("conv_id", used)).alias("uses"),
+        )
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id")
+        .mapInArrow(_ordered, "conv_id long, call_id string, level int")
     )
-    levels = latest = staged(known.join(uses, keys, "left_anti").select(*keys, F.lit(0).alias("level")), "call-levels")
-    waiting = uses
-    while not latest.isEmpty():
-        done = latest.select("conv_id", F.col("call_id").alias("used"))
-        left = staged(waiting.join(done, ["conv_id", "used"], "left_anti"), "call-uses")
-        freed = waiting.select(keys).distinct().join(left, keys, "left_anti")
-        level = latest.first()["level"] + 1
-        latest = staged(freed.withColumn("level", F.lit(level)), "call-levels")
-        levels, waiting = levels.unionByName(latest), left
-    return levels
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -150,8 +229,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     problem, json`` for every call; by ``level`` and ``turn`` a call comes after
     all it uses. The result of the earliest turn counts. ``problem`` is null for
     a sound call, and names bad or unknown arguments, an unknown tool, a schema
-    with keywords that can't be checked, calls that wait for each other, and missing or several results. A call without an
-    identifier has neither result nor level.
+    that isn't JSON or can't be checked in full, calls that wait for each other,
+    and missing or several results. A call without an identifier has neither
+    result nor level; calls that share one share both. Texts of any length are
+    kept whole, one row at a time.
     """
     keys = ["conv_id", "call_id"]
     answered = results.groupBy(keys).agg(

@@ -168,3 +168,37 @@ def test_tool_calls(spark):
     assert {r.json for r in linked if (r.conv_id, r.call_id) == (1, "a")} == {'{"arguments":{"q":"é"},"id":"a","name":"find","result":"1"}'}
     assert schema_error({"q": "x", "n": 9}, schema) == "arguments.n is out of range"
     assert schema_error({"q": True}, schema) == "arguments.q is not string"
+
+
+@pytest.mark.parametrize("arguments, parameters, problem", [
+    ('{"n": 1.0}', '{"properties": {"n": {"type": "integer"}}}', None),
+    ('{"n": true}', '{"properties": {"n": {"enum": [1]}}}', "arguments.n is not one of the permitted values"),
+    ('{"n": NaN}', "{}", "arguments are not JSON"),
+    ("{}", "{not json", "schema is not JSON"),
+    ("{}", '{"type": "set"}', "schema has type set, which is not checked"),
+    ("{}", '{"required": 5}', "schema has required, which is not checked"),
+    ("[" * 100000 + "]" * 100000, "{}", "arguments are nested too deeply"),
+    ('{"n": "\\ud800"}', "{}", None),
+])
+def test_odd_arguments_and_schemas_are_reported(arguments, parameters, problem):
+    """Made-up calls and schemas."""
+    row = {"call_id": "a", "name": "find", "arguments": arguments, "parameters": parameters, "level": 0, "n_results": 1, "result": "r"}
+    found, text = _serialised(row)
+    assert found == problem
+    text.encode()
+
+
+def test_levels_follow_long_chains_in_few_jobs(spark):
+    """A made-up chain of 1,000 calls, one that waits for itself, and two that share an identifier."""
+    rows = [(1, i, f"c{i}", "t", json.dumps({"x": {"$result": f"c{i - 1}"}}) if i else "{}") for i in range(1000)]
+    rows += [(2, 0, "s", "t", json.dumps({"x": {"$result": "s"}})), (3, 0, "d", "t", "{}"), (3, 1, "d", "t", json.dumps({"x": {"$result": "e"}})), (3, 2, "e", "t", None)]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([], "name string, parameters string")
+    spark.sparkContext.setJobGroup("calls", "calls")
+    found = {(r.conv_id, r.turn): r.level for r in link_tool_calls(calls, results, tools).collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("calls"))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert [found[1, i] for i in range(1000)] == list(range(1000))
+    assert [found[2, 0], found[3, 0], found[3, 1], found[3, 2]] == [None, 1, 1, 0]
+    assert jobs < 15 and link_tool_calls(calls.limit(0), results, tools).count() == 0
