@@ -16,11 +16,15 @@ than over a whole run in one task.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cohortlens.functions.text import format_4
 from cohortlens.operators.ordering import running_totals
@@ -342,3 +346,64 @@ def roc_series(curve: DataFrame, auc: DataFrame, by: Sequence[str]) -> DataFrame
     )
     chance = auc.select(*by, F.inline(diag))
     return labelled.unionByName(chance)
+
+
+#: Resamples of a run, and how many are drawn at a time.
+RESAMPLES, RESAMPLES_AT_ONCE = 2000, 100
+#: Scores this close count as ties in resamples, which bounds a run's table.
+SCORE_STEPS = 10_000
+INTERVAL_METRICS = {"Accuracy": "accuracy", "Precision": "precision", "Recall": "recall", "F1 Score": "f1", "AUC": "auc"}
+
+
+def _resampled(cells: pd.DataFrame, random: np.random.Generator) -> dict[str, np.ndarray]:
+    """Metrics of ``RESAMPLES`` samples with replacement of a run's rows, given as counts by score, label and prediction."""
+    cells = cells.sort_values(["step", "label", "prediction"])
+    n = int(cells["n"].sum())
+    label, predicted = cells["label"].to_numpy() == 1, cells["prediction"].to_numpy() == 1
+    first = np.flatnonzero(np.diff(cells["step"].to_numpy(), prepend=-1))
+    found = []
+    for _ in range(RESAMPLES // RESAMPLES_AT_ONCE):
+        drawn = random.multinomial(n, cells["n"].to_numpy() / n, RESAMPLES_AT_ONCE)
+        tp, fp, fn = (drawn[:, mask].sum(axis=1) for mask in (label & predicted, ~label & predicted, label & ~predicted))
+        died, lived = (np.add.reduceat(drawn * mask, first, axis=1).astype(float) for mask in (label, ~label))
+        below = np.cumsum(lived, axis=1) - lived / 2
+        pairs = died.sum(axis=1) * lived.sum(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            found.append([
+                (n - fp - fn) / n, np.nan_to_num(tp / (tp + fp)), np.nan_to_num(tp / (tp + fn)),
+                np.nan_to_num(2 * tp / (2 * tp + fp + fn)), (died * below).sum(axis=1) / pairs,
+            ])
+    return dict(zip(INTERVAL_METRICS, np.concatenate(found, axis=1)))
+
+
+def metric_intervals(df: DataFrame, by: Sequence[str], carry: Sequence[str] = (), level: float = 0.95, seed: int = 42) -> DataFrame:
+    """Each group's exact metrics with bootstrap intervals: ``metric``, ``value``, ``low`` and ``high``.
+
+    Rows are first counted by score, label and prediction, which is all that a
+    resample needs, so one group's table has a bounded number of rows however
+    many predictions it holds.  The same rows and seed give the same bounds.
+    A metric without a value (the AUC of one class) has no bounds.
+    """
+    step = F.round(F.col("score") * SCORE_STEPS).cast("long").alias("step")
+    cells = df.groupBy(*by, step, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    keys = [df.schema[c] for c in by]
+    schema = StructType([*keys, StructField("metric", StringType()), StructField("low", DoubleType()), StructField("high", DoubleType())])
+
+    def intervals(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        random = np.random.default_rng([seed, zlib.crc32(repr([str(k) for k in key]).encode())])
+        tail = (1 - level) / 2
+        out = []
+        for metric, values in _resampled(rows, random).items():
+            values = values[np.isfinite(values)]
+            bounds = np.quantile(values, [tail, 1 - tail], method="inverted_cdf") if len(values) else (None, None)
+            out.append((*key, metric, *bounds))
+        return pd.DataFrame(out, columns=schema.fieldNames())
+
+    bounds = cells.groupBy(*by).applyInPandas(intervals, schema)
+    exact = binary_metrics(confusion_counts(df, by, carry), by, carry).join(roc_auc(df, by), list(by))
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).alias("value")) for m, c in INTERVAL_METRICS.items()])
+    known = F.col("value").isNotNull()
+    return exact.select(*by, *carry, F.inline(values)).join(bounds, [*by, "metric"], "left").select(
+        *by, *carry, "metric", "value",
+        F.when(known, F.coalesce("low", "value")).alias("low"), F.when(known, F.coalesce("high", "value")).alias("high"),
+    )

@@ -7,7 +7,7 @@ values are taken day by day (``ordering.running_max``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import strict_date, strict_timestamp
@@ -130,3 +130,39 @@ def patient_history(patients: DataFrame, encounters: DataFrame, conditions: Data
     return out.fillna(0, subset=list(counts)).select(
         F.col("PATIENT").alias("Id"), *counts[:5], "last_start", *counts[5:]
     )
+
+
+#: Days of a bin in which visits and diagnoses meet.
+BIN_DAYS = 365
+
+
+def _active_spans(conditions: DataFrame) -> DataFrame:
+    """Spans of days in which a diagnosis is active, with the earliest onset that still lasts; spans don't overlap."""
+    start, stop = strict_date(F.col("START"), "START"), strict_date(F.col("STOP"), "STOP")
+    rows = conditions.select("PATIENT", "CODE", start.alias("since"), F.coalesce(stop, F.lit("9999-12-31").cast("date")).alias("until"))
+    longest = rows.where("until >= since").groupBy("PATIENT", "CODE", "since").agg(F.max("until").alias("until"))
+    earlier = Window.partitionBy("PATIENT", "CODE").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    # A row counts from the day after all earlier ones have ended.
+    seen = longest.withColumn("covered", F.max("until").over(earlier)).where("covered is null or until > covered")
+    return seen.withColumn("start", F.greatest("since", F.date_add("covered", 1)))
+
+
+def active_conditions_at_visit(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Every diagnosis active on the day a visit began, with its onset and the days since.
+
+    Visits and diagnoses of a patient meet in bins of a year, so the many visits
+    of a long record don't all meet its many diagnoses; a diagnosis without end
+    reaches to the last visit of all.
+    """
+    visits = encounters.select(
+        F.col("Id").alias("encounter_id"), "PATIENT", F.to_date(strict_timestamp(F.col("START"), "START")).alias("day"))
+    last = visits.agg(F.max("day")).scalar()
+
+    def bin_of(day) -> Column:
+        return F.floor(F.unix_date(day) / BIN_DAYS)
+
+    spans = _active_spans(conditions).where(F.col("start") <= last).withColumn(
+        "bin", F.explode(F.sequence(bin_of(F.col("start")), bin_of(F.least(F.col("until"), last)))))
+    met = visits.withColumn("bin", bin_of(F.col("day"))).join(spans, ["PATIENT", "bin"])
+    return met.where(F.col("day").between(F.col("start"), F.col("until"))).select(
+        "encounter_id", "PATIENT", "CODE", "since", F.datediff("day", "since").alias("days"))

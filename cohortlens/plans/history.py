@@ -46,6 +46,21 @@ def condition_mortality_risk(spark: SparkSession, root: str) -> DataFrame:
     return risk.condition_mortality_risk(load(spark, root, "conditions"), load(spark, root, "patients"))
 
 
+def condition_death_hazard(spark: SparkSession, root: str) -> DataFrame:
+    """How much each diagnosis raises the risk of death, comparing patients of the same age."""
+    return risk.condition_death_hazard(*(load(spark, root, t) for t in ("conditions", "patients", "encounters")))
+
+
+def diagnosis_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in which diagnoses commonly follow each other."""
+    return risk.diagnosis_sequences(load(spark, root, "conditions"))
+
+
+def active_conditions_at_visit(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnoses that were active when each visit began, and for how long already."""
+    return visits.active_conditions_at_visit(load(spark, root, "encounters"), load(spark, root, "conditions"))
+
+
 def admission_mortality_forecast(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Forecast death within a year of a visit: train on earlier visits, test on later ones.
 

@@ -80,6 +80,11 @@ def run_metrics_by_group(spark: SparkSession, root: str) -> DataFrame:
     return ev.metrics_by_group(scored(spark, root).join(groups, "patient_id", "left"), BY, ("GENDER", "RACE"))
 
 
+def run_metric_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """95 % confidence intervals of every run's accuracy, precision, recall, F1 and AUC."""
+    return ev.metric_intervals(scored(spark, root), BY, CARRY)
+
+
 def run_roc_series(spark: SparkSession, root: str) -> DataFrame:
     """ROC chart points per run, labelled with the AUC, plus the chance diagonal."""
     rows = scored(spark, root)
