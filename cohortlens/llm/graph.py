@@ -99,3 +99,67 @@ def components(links: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+#: Members of a large group that all its blocks see.
+HEADS = 8
+
+
+def _compared(members: DataFrame, values: DataFrame, compare) -> DataFrame:
+    """Links that ``compare`` finds between the values of members with one ``meeting``."""
+    column = next(c for c in values.columns if c != "id")
+    dealt = members.select("meeting", "id").join(values, "id").select("meeting", "id", column)
+    return dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
+
+
+def connected(members: DataFrame, group: str, values: DataFrame, compare, block: int) -> DataFrame:
+    """``(node, component)`` over all links between the values of members of one group.
+
+    ``members`` has ``id`` and ``group``, ``values`` has ``id`` and one more
+    column, and ``compare`` turns batches sorted by ``meeting`` into links. A group
+    of more than ``block`` members is first cut into blocks that share a few
+    heads. What the blocks and heads connect needs no further comparison, so
+    then only the members outside a group's largest connected part meet all
+    others. In a large group of copies that is few or none, and every value is
+    sent about once instead of once a block. The components are those of all links.
+    """
+    heads = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64(F.lit(seed), "id")) for seed in range(HEADS)]))
+    members = staged(members.select(F.col(group).alias("group"), "id").distinct(), "group-members")
+    large = staged(
+        members.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), heads.alias("heads")).where("blocks > 1"),
+        "large-groups",
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = members.join(large.drop("heads"), "group", "left").select("group", "id", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
+    seen = large.select("group", F.explode("heads").alias("id"), "blocks").select(
+        "group", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"))
+    first = own.unionByName(seen).distinct().withColumn("meeting", F.xxhash64("group", "own"))
+    reached = components(_compared(first, values, compare))
+    if large.isEmpty():
+        return reached
+
+    label = F.coalesce("component", "id")
+    parts = staged(
+        members.join(large.select("group"), "group").join(reached.withColumnRenamed("node", "id"), "id", "left").select("group", "id", label.alias("part")),
+        "group-parts",
+    )
+    sizes = parts.groupBy("group", "part").agg(F.count("*").alias("n"))
+    split = staged(
+        sizes.groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.max("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"))
+        .where("others > 0")
+        .select("group", "largest", *[F.ceil(F.col(c) / block).cast("int").alias(c) for c in ("n", "others")]),
+        "split-groups",
+    )
+    if split.isEmpty():
+        return reached
+    # Blocks of the others come first and meet all blocks; those of the largest part meet only the others'.
+    inside = F.col("part") == F.col("largest")
+    number = F.when(inside, F.col("others") + F.pmod(F.xxhash64("id"), "n")).otherwise(F.pmod(F.xxhash64("id"), "others")).cast("int")
+    last = F.when(inside, F.col("others") - 1).otherwise(F.col("others") + F.col("n") - 1)
+    second = (
+        parts.join(split, "group")
+        .select("group", "id", number.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .withColumn("meeting", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
+    )
+    known = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return components(known.unionByName(_compared(second, values, compare)))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import arrays
-from cohortlens.llm.graph import components, group_labels, meetings
+from cohortlens.llm.graph import connected, group_labels
 from cohortlens.sources.workspace import staged
 
 COORDINATES = 32
@@ -67,7 +67,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             prints = np.zeros((2, len(sets)), np.uint64)
             if len(full):
                 for k, factor in enumerate(_FACTORS):
-                    values[full, k] = (np.minimum.reduceat(flat * factor, at) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    values[full, k] = (arrays.mixed(np.minimum.reduceat(flat * factor, at)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 prints[0, full] = np.add.reduceat(flat, at)
                 prints[1, full] = np.add.reduceat(arrays.mixed(flat), at)
             offsets = np.arange(0, values.size + 1, COORDINATES, dtype=np.int32)
@@ -180,23 +180,12 @@ def near_duplicates(
         .select("class_id", F.explode(F.slice("postings", F.lit(1), F.size("postings") - matches + 1)).alias("p"))
         .select(F.col("class_id").alias("id"), F.xxhash64("p.coordinate", "p.value").alias("posting"))
     )
-    candidates = (
-        meetings(prefix, "posting", "id", BLOCK)
-        .join(classes.select(F.col("class_id").alias("id"), "signature"), "id")
-        .select("meeting", "id", "signature")
-        .repartition("meeting")
-        .sortWithinPartitions("meeting")
-        .mapInArrow(partial(_links, column="signature", linked=partial(_matching, matches=matches)), "a long, b long")
-    )
-    confirmed = (
-        meetings(components(candidates).withColumnRenamed("node", "id"), "component", "id", BLOCK)
-        .join(source.where("id is not null"), "id")
-        .select("meeting", "id", "text")
-        .repartition("meeting")
-        .sortWithinPartitions("meeting")
-        .mapInArrow(partial(_links, column="text", linked=partial(_similar, size=size, percent=percent)), "a long, b long")
-    )
-    found = components(confirmed).withColumnRenamed("node", "class_id")
+    alike = partial(_links, column="signature", linked=partial(_matching, matches=matches))
+    candidates = connected(prefix, "posting", classes.select(F.col("class_id").alias("id"), "signature"), alike, BLOCK)
+    similar = partial(_links, column="text", linked=partial(_similar, size=size, percent=percent))
+    texts = source.where("id is not null")
+    found = connected(candidates.withColumnRenamed("node", "id"), "component", texts, similar, BLOCK)
+    found = found.withColumnRenamed("node", "class_id")
     return (
         rows.join(classes.drop("signature"), same_set, "left")
         .join(found, "class_id", "left")

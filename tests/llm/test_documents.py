@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortlens.llm import arrays, graph, near_duplicates, repeated_passages
+from cohortlens.llm import arrays, decontamination, graph, near_duplicates, repeated_passages
 from cohortlens.llm.decontamination import benchmark_overlaps, without_benchmark
 from cohortlens.llm.packing import LENGTHS, best_fit, pack
 from cohortlens.llm.quality import fit_grades, grade_documents
@@ -204,3 +205,54 @@ def test_repeated_and_null_ids(spark):
     assert removed == [(0, 0), (1, 40), (1, 40), (2, 40)]
     groups = near_duplicates.near_duplicates(documents).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in groups) == [(0, 1), (1, 1), (1, 1), (2, 1)]
+
+
+def test_large_groups_connect_as_if_all_pairs_were_compared(spark):
+    """Numbers are linked if they differ by 1; the groups have far more members than a block."""
+    from cohortlens.llm import graph
+
+    def near(batches):
+        for table in arrays.whole_keys(batches, "meeting"):
+            frame = table.to_pandas()
+            for _, own in frame.groupby("meeting"):
+                own = own.sort_values("value")
+                close = np.flatnonzero(np.diff(own["value"]) <= 1)
+                ids = own["id"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(ids[close]), pa.array(ids[close + 1])], ["a", "b"])
+
+    random = np.random.default_rng(8)
+    values = {i: int(v) for i, v in enumerate(np.concatenate([np.zeros(150), random.choice(400, 150, replace=False) * 1.0]))}
+    members = spark.createDataFrame([(i % 2, i) for i in values], "g long, id long")
+    table = spark.createDataFrame(list(values.items()), "id long, value long")
+    got = {r.node: r.component for r in graph.connected(members, "g", table, near, 10).collect()}
+    for group in (0, 1):
+        own = sorted((v, i) for i, v in values.items() if i % 2 == group)
+        runs, last = [], None
+        for value, i in own:
+            if last is None or value - last > 1:
+                runs.append([])
+            runs[-1].append(i)
+            last = value
+        for run in runs:
+            assert {got.get(i, i) for i in run} == {min(run)}
+
+
+def test_a_new_bin_takes_the_length_that_the_rest_fills_best():
+    bins, offsets, lengths = best_fit([2040, *[1500] * 10])
+    assert lengths[bins[0]] == 2048 and bins.count(bins[0]) == 1
+    assert all(offset + size <= lengths[bin_] for bin_, offset, size in zip(bins, offsets, [2040, *[1500] * 10]))
+    mixed = sorted((int(x) for x in np.random.default_rng(1).integers(1, 4097, 3000)), reverse=True)
+    _, _, lengths = best_fit(mixed)
+    assert len(set(lengths)) > 1 and sum(mixed) / sum(lengths) > 0.95
+
+
+def test_passages_with_one_opener_cost_little():
+    """Made-up passages that all begin with the same six words."""
+    import time
+
+    passages = [f"what is the right answer to q{i} a{i} b{i} c{i} d{i} e{i} f{i} g{i}" for i in range(8000)]
+    index = decontamination.PassageIndex(list(range(8000)), passages, 10, 13)
+    found = arrays.words([f"{i} what is the right answer to all of this" for i in range(50)] + [passages[77]], lower=True)
+    began = time.monotonic()
+    assert set(index.overlaps(found.hashes, found.bounds)) == {(50, 77)}
+    assert time.monotonic() - began < 50 * 0.1

@@ -202,3 +202,27 @@ def test_levels_follow_long_chains_in_few_jobs(spark):
     assert [found[1, i] for i in range(1000)] == list(range(1000))
     assert [found[2, 0], found[3, 0], found[3, 1], found[3, 2]] == [None, 1, 1, 0]
     assert jobs < 15 and link_tool_calls(calls.limit(0), results, tools).count() == 0
+
+
+@pytest.mark.parametrize("sentences", [
+    ["Il gatto dorme sul divano rosso davanti alla finestra aperta.", "Poi piove."],
+    ["Кошка спит на красном диване перед открытым окном весь долгий день.", "Потом идёт дождь."],
+    ["猫在打开的窗户前的红色沙发上睡觉。", "然后下雨了。"],
+    ["Cats sleep.", "Then rain falls."],
+])
+def test_text_without_known_stop_words_is_kept(sentences):
+    """Made-up pages in other languages, or of short paragraphs."""
+    body = "".join(f"<p>{s}</p>" for s in sentences)
+    menu = "<nav><a href='/'>Home</a></nav><ul><li><a href='/a'>One</a><li><a href='/b'>Two</a></ul>"
+    assert main_text(f"<html><body>{menu}<div>{body}</div></body></html>") == "\n".join(sentences)
+
+
+def test_forms_links_and_broken_tags():
+    text = "This is the text of the page and it was written for all of the people who like to read it."
+    login = "<form><label>Name</label><input name='n'><button>Go</button></form>"
+    assert main_text(f"<body><form id='aspnet'><div><p>{text}</p></div></form></body>") == text
+    assert main_text(f"<body><form><article><p>{text}</p></article>{login}</form></body>") == text
+    assert main_text(f"<body><p>{text}</p>{login}</body>") == text
+    linked = "<a href='/r'>The report of the ministry says that all of it was right</a>."
+    assert main_text(f"<article><p>{text}</p><p>{linked}</p><p>{text}</p></article>").count("\n") == 2
+    assert main_text(f"<p>{text}</p>" + "<a " * 400_000) == text
