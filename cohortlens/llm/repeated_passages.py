@@ -32,6 +32,9 @@ PHRASE = 6
 COMMON_IN_BLOCK, COMMON = 8, 1000
 #: Common phrases that are spread at most; any other has a smaller share of the index than each of them.
 MOST_SPREAD = 10_000
+#: Bytes of a window's hash in the index. Only windows under one 64-bit phrase hash are compared by them, so even a
+#: million different windows around one phrase match by chance with a likelihood below 0.001 %.
+HASH_BYTES = 7
 _FACTOR = "id long, start int, length int, source_id long, source_start int"
 _POSTED = f"key long, {_FACTOR}, windows binary"
 _NO_ID = -(2**63)
@@ -116,8 +119,8 @@ def _posted(ids: np.ndarray, texts: list[str | None], size: int, common: np.ndar
     # Windows of a common phrase don't join a run.
     run = _runs(phrase_at[new], text[new], new - np.arange(len(new)), np.where(spread, new, -1))
     ends = np.append(run[1:], len(new))
-    cut = np.append(run, len(new)) * 8
-    hashes = windows[new].astype("<u8")
+    cut = np.append(run, len(new)) * HASH_BYTES
+    hashes = np.ascontiguousarray(windows[new].astype("<u8").view(np.uint8).reshape(-1, 8)[:, -HASH_BYTES:])
     none = len(run)
     posted = [
         np.where(spread[run], windows[new[run]].view(np.int64), found.phrase[new[run]]),
@@ -181,7 +184,9 @@ def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         counts = posted.column("length").to_numpy()
         row = np.repeat(np.arange(len(counts)), counts)
         step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        key = np.frombuffer(b"".join(posted.column("windows").to_pylist()), "<u8")
+        key = np.zeros((len(row), 8), np.uint8)
+        key[:, -HASH_BYTES:] = np.frombuffer(b"".join(posted.column("windows").to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+        key = key.view("<u8").ravel()
         ids = posted.column("id").to_numpy()[row]
         starts = posted.column("start").to_numpy()[row] + step
         order = np.lexsort((starts, ids, key))
