@@ -1,9 +1,9 @@
 """Documents packed into training sequences of several permitted lengths.
 
 Documents are cut into pieces of at most the longest length, and pieces go
-best-fit into bins. A new bin gets the length that costs least for each token
-that is still there to fill it, and a finished bin shrinks to the shortest
-length that holds its contents.
+best-fit into bins. Before a bin is opened, each permitted length is filled on
+trial with the pieces left, and the one that costs least for each token in it
+is taken. A finished bin shrinks to the shortest length that holds its contents.
 """
 
 from __future__ import annotations
@@ -27,25 +27,35 @@ SEQUENCE_COST = 16
 GROUP = 20_000
 
 
+def _fill(room: int, negative: list[int], first: int) -> int:
+    """Tokens that go into ``room``, always taking the largest piece left from ``first`` on that fits."""
+    filled = 0
+    at = bisect_left(negative, -room, first)
+    while room and at < len(negative):
+        room += negative[at]
+        filled -= negative[at]
+        at = bisect_left(negative, -room, at + 1)
+    return filled
+
+
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
     """Pack sizes given in descending order; returns each one's bin and offset, and the bins' lengths."""
-    rest = sum(sizes)
+    negative = [-size for size in sizes]
     used: list[int] = []
     room: list[tuple[int, int]] = []
     bins, offsets = [], []
-    for size in sizes:
+    for i, size in enumerate(sizes):
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, bin_ = room.pop(at)
         else:
             fitting = [length for length in lengths if length >= size]
-            free = min(fitting, key=lambda length: ((length + SEQUENCE_COST) / min(length, rest), length))
+            free = min(fitting, key=lambda length: ((length + SEQUENCE_COST) / (size + _fill(length - size, negative, i + 1)), length))
             bin_ = len(used)
             used.append(0)
         bins.append(bin_)
         offsets.append(used[bin_])
         used[bin_] += size
-        rest -= size
         if free > size:
             insort(room, (free - size, bin_))
     return bins, offsets, [lengths[bisect_left(lengths, total)] for total in used]
