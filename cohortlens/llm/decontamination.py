@@ -69,21 +69,44 @@ class PassageIndex:
             step = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
             place = self.places[first + step]
             laid.append(np.stack([text[at], self.passage[place], at - place]))
+        laid = np.unique(np.concatenate(laid, axis=1), axis=1)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for row, passage, shift in np.unique(np.concatenate(laid, axis=1), axis=1).T:
-            start = max(self.bounds[passage], bounds[row] - shift)
-            end = min(self.bounds[passage + 1], bounds[row + 1] - shift)
-            same = hashes[start + shift : end + shift] == self.hashes[start:end]
-            length = min(self.window, self.bounds[passage + 1] - self.bounds[passage])
-            needed = -(-self.equal * length // self.window)
-            sums = np.concatenate(([0], np.cumsum(same)))
-            if end - start < length or (sums[length:] - sums[:-length]).max() < needed:
-                continue
-            places = np.flatnonzero(same)
-            found = (int(same.sum()), int(start + shift + places[0] - bounds[row]), int(start + shift + places[-1] + 1 - bounds[row]))
+        for row, passage, shift, start, end in self._verified(laid, hashes, bounds).T:
+            places = np.flatnonzero(hashes[start + shift : end + shift] == self.hashes[start:end])
+            found = (len(places), int(start + shift + places[0] - bounds[row]), int(start + shift + places[-1] + 1 - bounds[row]))
             best[row, passage] = max(best.get((row, passage), found), found)
         return best
 
+    def _verified(self, laid: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Of texts laid over passages, those with enough equal words in line, and the passage words they share.
+
+        All are compared together, so passages that merely share an opener cost
+        an array entry a word each.
+        """
+        row, passage, shift = laid
+        start = np.maximum(self.bounds[passage], bounds[row] - shift)
+        end = np.minimum(self.bounds[passage + 1], bounds[row + 1] - shift)
+        length = np.minimum(self.window, self.bounds[passage + 1] - self.bounds[passage])
+        long = end - start >= length
+        laid, start, end, length = np.vstack([laid, start, end])[:, long], start[long], end[long], length[long]
+        sizes = end - start
+        total = np.cumsum(sizes)
+        held, first = np.zeros(len(sizes), bool), 0
+        while first < len(sizes):
+            last = max(first + 1, int(np.searchsorted(total, total[first] + arrays.SLICE_CHARS)))
+            part = slice(first, last)
+            size, needs = sizes[part], length[part]
+            step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            word = np.repeat(start[part], size) + step
+            sums = np.concatenate(([0], np.cumsum(hashes[word + np.repeat(laid[2, part], size)] == self.hashes[word])))
+            begins = np.flatnonzero(step + np.repeat(needs, size) <= np.repeat(size, size))
+            equal = sums[begins + np.repeat(needs, size - needs + 1)] - sums[begins]
+            windows = size - needs + 1
+            most = np.maximum.reduceat(equal, np.cumsum(windows) - windows)
+            held[part] = most >= -(-self.equal * needs // self.window)
+            first = last
+        return laid[:, held]
+
 
 def _found(batches: Iterator[pa.RecordBatch], index: PassageIndex) -> Iterator[pa.RecordBatch]:
     names = ["id", "item_id", "equal_words", "start", "end"]
