@@ -6,8 +6,8 @@ blocks with the share of stop words that running text has are kept. Short and
 other undecided blocks then take the label of the nearest decided block of the
 same section. An article element with no decided block is kept whole.
 
-Names such as "sidebar" also stand on wrappers of whole pages. A name therefore
-doesn't count against an element that holds an article, nor against any element
+Names such as "sidebar" also stand on wrappers of whole pages, and some pages lie
+in one form. A name, or being a form, therefore doesn't count against an element that holds an article, nor against any element
 if those of that name together hold most of the page's running text.
 """
 
@@ -34,7 +34,7 @@ STOP_WORDS = frozenset(
     su sus también un una y ya""".split()
 )
 #: Elements whose text is never part of an article.
-FURNITURE = frozenset("nav footer aside form button select option textarea dialog menu template noscript iframe object svg canvas audio video head".split())
+FURNITURE = frozenset("nav footer aside button select option textarea dialog menu template noscript iframe object svg canvas audio video head".split())
 RAW = frozenset(("script", "style"))
 #: Elements that hold a page's main text.
 SECTIONS = frozenset(("article", "main"))
@@ -53,6 +53,9 @@ FURNITURE_NAMES = re.compile(
 #: Characters of a long block; share of stop words in running text; share of link text in a list of links.
 LONG, STOP_SHARE, LINK_SHARE = 70, 0.2, 0.5
 _SPACE = re.compile(r"\s+")
+#: How a sentence ends in many scripts, closing quotes and brackets included.
+SENTENCE_END = re.compile("[.!?…。！？؟।][\"'”’»)\\]」』]*$")
+_TAG_START = re.compile("<[a-zA-Z/!?]")
 
 
 class Block(NamedTuple):
@@ -105,6 +108,8 @@ class _Blocks(HTMLParser):
         furniture, section, hint = self._place()
         names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
         names = [name for name in names.lower().split() if FURNITURE_NAMES.search(name)]
+        if tag == "form":
+            names.append(tag)
         hidden = any(name == "hidden" for name, _ in attributes)
         # Comments are often article elements too, and named so.
         article = tag in SECTIONS and not furniture and not (tag == "article" and names and hint >= 0)
@@ -148,8 +153,11 @@ class _Blocks(HTMLParser):
 
 def _decided(block: Block) -> bool | None:
     """First pass: keep, drop, or None if the block alone doesn't tell."""
-    if block.furniture or block.link_chars > LINK_SHARE * len(block.text):
+    if block.furniture:
         return False
+    if block.link_chars > LINK_SHARE * len(block.text):
+        # A sentence of an article may be one long link; a list of links has no sentences.
+        return None if block.section and SENTENCE_END.search(block.text) else False
     if len(block.text) < LONG:
         return None
     words = block.text.lower().split()
@@ -190,14 +198,23 @@ def _judged(parser: _Blocks) -> list[Block]:
     return blocks
 
 
+def _whole_tags(html: str) -> str:
+    """The page up to a tag that never ends, as browsers read it; the parser would try such tags again and again."""
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
+    return html[: unfinished.start()] if unfinished else html
+
+
 def main_text(html: str | None) -> str:
     """Kept blocks of a page in order, one a line."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(_whole_tags(html or ""))
     parser.close()
     parser._end_block()
     blocks = _judged(parser)
     first = [_decided(block) for block in blocks]
+    if True not in first:
+        # No running text in a language whose stop words are known: sentences tell it then.
+        first = [True if label is None and SENTENCE_END.search(block.text) else label for block, label in zip(blocks, first)]
     # Distance to the nearest decided block of the same section before and after each block.
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
