@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import arrays
 from cohortlens.llm.graph import connected, group_labels
+from cohortlens.llm.membership import likely_among
 from cohortlens.sources.workspace import staged
 
 COORDINATES = 32
@@ -181,9 +182,10 @@ def near_duplicates(
         .select(F.col("class_id").alias("id"), F.xxhash64("p.coordinate", "p.value").alias("posting"))
     )
     alike = partial(_links, column="signature", linked=partial(_matching, matches=matches))
-    candidates = connected(prefix, "posting", classes.select(F.col("class_id").alias("id"), "signature"), alike, BLOCK)
+    signatures = classes.select(F.col("class_id").alias("id"), "signature")
+    candidates = staged(connected(prefix, "posting", signatures, alike, BLOCK), "candidates")
     similar = partial(_links, column="text", linked=partial(_similar, size=size, percent=percent))
-    texts = source.where("id is not null")
+    texts = source.where("id is not null").where(likely_among(F.col("id"), candidates, "node"))
     found = connected(candidates.withColumnRenamed("node", "id"), "component", texts, similar, BLOCK)
     found = found.withColumnRenamed("node", "class_id")
     return (

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import arrays
+from cohortlens.llm.membership import likely_among
+from cohortlens.sources.workspace import staged
 
 #: Words of the phrase that windows are posted under.
 PHRASE = 6
@@ -32,9 +34,6 @@ PHRASE = 6
 COMMON_IN_BLOCK, COMMON = 8, 1000
 #: Common phrases that are spread at most; any other has a smaller share of the index than each of them.
 MOST_SPREAD = 10_000
-#: Bytes of a window's hash in the index. Only windows under one 64-bit phrase hash are compared by them, so even a
-#: million different windows around one phrase match by chance with a likelihood below 0.001 %.
-HASH_BYTES = 7
 _FACTOR = "id long, start int, length int, source_id long, source_start int"
 _POSTED = f"key long, {_FACTOR}, windows binary"
 _NO_ID = -(2**63)
@@ -119,8 +118,8 @@ def _posted(ids: np.ndarray, texts: list[str | None], size: int, common: np.ndar
     # Windows of a common phrase don't join a run.
     run = _runs(phrase_at[new], text[new], new - np.arange(len(new)), np.where(spread, new, -1))
     ends = np.append(run[1:], len(new))
-    cut = np.append(run, len(new)) * HASH_BYTES
-    hashes = np.ascontiguousarray(windows[new].astype("<u8").view(np.uint8).reshape(-1, 8)[:, -HASH_BYTES:])
+    cut = np.append(run, len(new)) * 8
+    hashes = windows[new].astype("<u8")
     none = len(run)
     posted = [
         np.where(spread[run], windows[new[run]].view(np.int64), found.phrase[new[run]]),
@@ -184,9 +183,7 @@ def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         counts = posted.column("length").to_numpy()
         row = np.repeat(np.arange(len(counts)), counts)
         step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        key = np.zeros((len(row), 8), np.uint8)
-        key[:, -HASH_BYTES:] = np.frombuffer(b"".join(posted.column("windows").to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
-        key = key.view("<u8").ravel()
+        key = np.frombuffer(b"".join(posted.column("windows").to_pylist()), "<u8")
         ids = posted.column("id").to_numpy()[row]
         starts = posted.column("start").to_numpy()[row] + step
         order = np.lexsort((starts, ids, key))
@@ -281,15 +278,17 @@ def remove_repeats(
     count as earlier than each other, and each loses what any of them repeats.
     A null text stays null and a blank one stays as it is.
     """
-    spans = (
+    spans = staged(
         copied_factors(documents, id_column, text_column, size)
         .groupBy("id")
         .agg(F.flatten(F.collect_list(F.array("start", F.expr("start + length")))).alias("_spans"))
-        .withColumnRenamed("id", "_id")
+        .withColumnRenamed("id", "_id"),
+        "repeated-spans",
     )
     kept = documents.drop("n_words", "n_removed", "_id", "_spans")
-    joined = (
-        kept.withColumn("_id", F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID))).join(spans, "_id", "left").drop("_id")
-    )
+    keyed = kept.withColumn("_id", F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)))
+    # Texts without repeats stay where they are.
+    repeats = likely_among(F.col("_id"), spans, "_id")
+    joined = keyed.where(repeats).join(spans, "_id", "left").unionByName(keyed.where(~repeats), allowMissingColumns=True).drop("_id")
     schema = kept.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
     return joined.mapInArrow(partial(_cleaned, text=text_column), schema)

@@ -6,9 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import arrays, decontamination, graph, near_duplicates, repeated_passages
 from cohortlens.llm.decontamination import benchmark_overlaps, without_benchmark
+from cohortlens.llm.membership import likely_among
 from cohortlens.llm.packing import LENGTHS, best_fit, pack
 from cohortlens.llm.quality import fit_grades, grade_documents
 
@@ -256,3 +258,11 @@ def test_passages_with_one_opener_cost_little():
     began = time.monotonic()
     assert set(index.overlaps(found.hashes, found.bounds)) == {(50, 77)}
     assert time.monotonic() - began < 50 * 0.1
+
+
+def test_membership_filter_never_leaves_out_a_member(spark):
+    members = spark.range(0, 50_000, 7).withColumnRenamed("id", "node")
+    passed = spark.range(50_000).where(likely_among(F.col("id"), members, "node"))
+    ids = {r.id for r in passed.collect()}
+    assert set(range(0, 50_000, 7)) <= ids and len(ids) < 7143 + 100
+    assert spark.range(9).where(likely_among(F.col("id"), members.limit(0), "node")).count() == 0
