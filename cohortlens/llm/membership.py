@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the filter: 8 MB, whatever the number of members.
-BITS = 1 << 26
+#: Bits of one of Spark's bitmaps, and of the whole filter: 8 MB, whatever the number of members.
+PART, BITS = 1 << 15, 1 << 26
 
 
 def likely_among(value: Column, members: DataFrame, member: str) -> Column:
@@ -19,19 +17,14 @@ def likely_among(value: Column, members: DataFrame, member: str) -> Column:
     """
 
     def place(of: Column) -> Column:
-        return F.pmod(F.xxhash64(of), F.lit(BITS)) + 1
-
-    marks = members.groupBy(F.bitmap_bucket_number(place(F.col(member))).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place(F.col(member)))).alias("bits")
-    )
-    held = np.zeros(BITS // 8, np.uint8)
-    for bucket, bits in marks.toLocalIterator():
-        start = (bucket - 1) * len(bits)
-        held[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
-
-    @F.pandas_udf("boolean")
-    def among(places: pd.Series) -> pd.Series:
-        at = places.to_numpy() - 1
-        return pd.Series(held[at >> 3] >> (at & 7) & 1 == 1)
-
-    return among(place(value))
+        return F.pmod(F.xxhash64(of), F.lit(BITS))
+
+    # Spark counts the bits of its bitmaps from 1.
+    bit = place(F.col(member)) + 1
+    parts = members.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    every = members.sparkSession.range(1, BITS // PART + 1).join(parts, F.col("id") == F.col("part"), "left")
+    ordered = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(b"")).alias("bits"))))["bits"]
+    at = place(value)
+    own = F.get(every.agg(ordered).scalar(), F.floor(at / PART).cast("int"))
+    byte = F.substring(own, (F.floor(at % PART / 8) + 1).cast("int"), F.lit(1))
+    return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1, F.lit(False))
