@@ -22,6 +22,7 @@ stage where used, and the classifier, fitted on training rows only.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,7 +31,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.preparation import BalancedClassWeights, ClassWeightModel, FeaturePreparation, class_counts
+from cohortlens.operators.preparation import (
+    NUMERIC_FEATURES, BalancedClassWeights, ClassWeightModel, FeaturePreparation, class_counts,
+)
 
 STAGE_NAMES = ("preprocessor", "class_weights", "classifier")
 DEFAULT_BINS = 64
@@ -98,11 +101,11 @@ def spread(train: DataFrame, rows: int) -> DataFrame:
     return train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
 
 
-def fit_model(train: DataFrame, spec: ModelSpec, **sizes) -> FittedModel:
+def fit_model(train: DataFrame, spec: ModelSpec, numeric: Sequence[str] = NUMERIC_FEATURES, **sizes) -> FittedModel:
     """Fit preparation, class weights and classifier, in order, on the training rows."""
     counts = class_counts(train, "label")
     train = spread(train, sum(counts.values()))
-    prep_model = FeaturePreparation().fit(train)
+    prep_model = FeaturePreparation(numericCols=list(numeric)).fit(train)
     n_slots = prep_model.n_slots()
     weights_est = BalancedClassWeights()
     if spec.weighted:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import strict_date, strict_timestamp
 from cohortlens.functions.missing import is_missing, is_present, null_if_missing
+from cohortlens.functions.text import parse_decimal
 from cohortlens.operators.features import VITAL_COLUMNS, VITALS, filter_vitals, reading_rank, vital_number
 from cohortlens.operators.ordering import running_max, running_totals
 
@@ -112,6 +113,54 @@ def icu_hourly_vitals(encounters: DataFrame, observations: DataFrame) -> DataFra
     return held.select("encounter_id", "PATIENT", "hour", *[vital_number(F.col(f"{v}.raw"), v).alias(v) for v in VITAL_COLUMNS])
 
 
+#: A systolic value up to this is low; a longer time without any vital sign is a silence.
+LOW_SYSTOLIC, SILENCE = 100, 12 * HOUR
+
+
+def open_icu_visits(encounters: DataFrame) -> DataFrame:
+    """Intensive-care visits with ``start`` and ``stop`` in seconds; ``stop`` is null while a visit lasts."""
+    return encounters.where(F.col("ENCOUNTERCLASS") == "icu").select(
+        F.col("Id").alias("encounter_id"), "PATIENT",
+        F.unix_timestamp(strict_timestamp(F.col("START"), "START")).alias("start"),
+        F.unix_timestamp(strict_timestamp(F.col("STOP"), "STOP")).alias("stop"),
+    ).where("stop is null or stop > start")
+
+
+def icu_readings(icu: DataFrame, observations: DataFrame) -> DataFrame:
+    """The time ``at`` of every vital sign taken during a visit, with the value where it is a systolic pressure.
+
+    A systolic value that is not a number still shows that somebody measured.
+    """
+    dated = filter_vitals(observations).where(is_present(F.col("VALUE")) & is_present(F.col("DATE"))).select(
+        F.col("ENCOUNTER").alias("encounter_id"), F.unix_timestamp(strict_timestamp(F.col("DATE"), "DATE")).alias("at"),
+        F.when(F.col("DESCRIPTION") == "Systolic Blood Pressure", parse_decimal(F.col("VALUE"))).alias("systolic"),
+    )
+    during = (F.col("at") >= F.col("start")) & (F.col("stop").isNull() | (F.col("at") <= F.col("stop")))
+    return dated.join(icu.drop("PATIENT"), "encounter_id").where(during).select("encounter_id", "at", "systolic")
+
+
+def icu_alerts(icu: DataFrame, readings: DataFrame) -> DataFrame:
+    """Alerts of each visit: systolic pressure falling low, or no vital sign for more than twelve hours.
+
+    Of several systolic values at one time the greatest counts.  A silence is
+    dated twelve hours after the last sign, the start and end of the visit included.
+    """
+    limits = icu.select("encounter_id", F.explode(F.array("start", "stop")).alias("at")).where("at is not null")
+    moments = readings.unionByName(limits, allowMissingColumns=True).groupBy("encounter_id", "at").agg(F.max("systolic").alias("systolic"))
+    moments = moments.select(
+        "*", F.floor(F.col("at") / DAY).alias("day"), F.col("at").alias("sign"),
+        F.when(F.col("systolic").isNotNull(), F.struct("at", "systolic")).alias("pressure"))
+    seen = running_max(moments, ["encounter_id"], "day", [F.col("at")], ["sign", "pressure"], "last_", inclusive=False)
+    falls = (F.col("systolic") <= LOW_SYSTOLIC) & (F.col("last_pressure").isNull() | (F.col("last_pressure.systolic") > LOW_SYSTOLIC))
+    alerts = F.array_compact(F.array(
+        F.when(falls, F.struct(F.lit("low pressure").alias("kind"), F.col("at"), F.col("systolic").alias("value"))),
+        F.when(F.col("at") - F.col("last_sign") > SILENCE, F.struct(
+            F.lit("silence").alias("kind"), (F.col("last_sign") + SILENCE).alias("at"), F.lit(None).cast("double").alias("value"))),
+    ))
+    return seen.select("encounter_id", F.inline(alerts)).join(icu.select("encounter_id", "PATIENT"), "encounter_id").select(
+        "encounter_id", "PATIENT", "kind", F.timestamp_seconds("at").alias("at"), "value")
+
+
 def patient_history(patients: DataFrame, encounters: DataFrame, conditions: DataFrame, allergies: DataFrame) -> DataFrame:
     """Visits, costs, diagnoses and allergies counted per patient; 0 for patients without any."""
     kind = F.col("ENCOUNTERCLASS")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluation as ev
 from cohortlens.operators import models as ml
-from cohortlens.operators import risk, visits
+from cohortlens.operators import matching, risk, visits
 from cohortlens.plans.common import load
+from cohortlens.plans.modeling import cohort_features
 from cohortlens.sources.workspace import new_work_dir, staged
 
 #: Visits before the first date train the forecast; those from the second to before the third test it.
@@ -61,6 +62,13 @@ def active_conditions_at_visit(spark: SparkSession, root: str) -> DataFrame:
     return visits.active_conditions_at_visit(load(spark, root, "encounters"), load(spark, root, "conditions"))
 
 
+def matched_diagnosis_groups(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
+    """Patients with a diagnosis (by default the commonest) paired with similar patients without it."""
+    conditions = load(spark, root, "conditions")
+    code = code or matching.commonest_diagnosis(conditions, load(spark, root, "patients"))
+    return matching.matched_groups(cohort_features(spark, root), conditions, code)
+
+
 def admission_mortality_forecast(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Forecast death within a year of a visit: train on earlier visits, test on later ones.
 

@@ -12,13 +12,17 @@ from cohortlens.operators import evaluation as ev
 from cohortlens.operators import models as ml
 from cohortlens.operators import ordering
 from cohortlens.operators.features import DEFAULT_AS_OF, mortality_label
-from cohortlens.operators.preparation import FeaturePreparation, balanced_weights, class_counts
+from cohortlens.operators.preparation import NUMERIC_FEATURES, FeaturePreparation, balanced_weights, class_counts
+from cohortlens.operators.visits import patient_history
 from cohortlens.plans.cohort import patient_features, patient_features_from_csv, stored_features
 from cohortlens.plans.common import load
 from cohortlens.plans.store import compare_models
 from cohortlens.sources.store import write_text_object
 from cohortlens.sources.workspace import new_work_dir, staged
 
+HISTORY_FEATURES = (
+    "n_encounters", "n_emergency", "n_inpatient", "n_icu", "claim_cost", "n_conditions", "n_active", "n_allergies",
+)
 RESULT_COLUMNS = ("model", "n_test", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1", "auc")
 
 
@@ -97,7 +101,8 @@ def boosted_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     return _importances(spark, root, ml.BOOSTED)
 
 
-def train_and_evaluate(spark: SparkSession, split: DataFrame, spec: ml.ModelSpec, store_root: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, split: DataFrame, spec: ml.ModelSpec, store_root: str,
+                       numeric=NUMERIC_FEATURES) -> DataFrame:
     """Fit one model on the training rows, score the test rows, evaluate and publish.
 
     Writes to ``<store_root>/ml_outputs/<model key>/``: ``metrics_summary.txt``
@@ -105,7 +110,7 @@ def train_and_evaluate(spark: SparkSession, split: DataFrame, spec: ml.ModelSpec
     ``feature_importances``; returns the one-row metrics table.
     """
     folder = f"{store_root.rstrip('/')}/ml_outputs/{spec.key}"
-    fitted = ml.fit_model(split.where(~F.col("is_test")), spec)
+    fitted = ml.fit_model(split.where(~F.col("is_test")), spec, numeric)
     scored = staged(ml.score(fitted, split.where(F.col("is_test"))).withColumn("model", F.lit(spec.name)), "scores")
     by = ["model"]
     counts = ev.confusion_counts(scored, by)
@@ -160,6 +165,23 @@ def mortality_from_feature_table(spark: SparkSession, path: str, store_root: str
     return train_and_evaluate(spark, split_rows(stored_features(spark, path)), ml.LOGISTIC, store_root)
 
 
+def mortality_with_history(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Whether visits, diagnoses and allergies improve the logistic model: one metrics row per set of features.
+
+    Both models train and are tested on the same patients; each is published to its own folder of the store.
+    """
+    store_root = (store_root or new_work_dir(spark, "artifact-store")).rstrip("/")
+    base = split_features(spark, root)
+    past = patient_history(*(load(spark, root, t) for t in ("patients", "encounters", "conditions", "allergies")))
+    history = staged(base.join(past.select("Id", *HISTORY_FEATURES), "Id", "left"), "history-split")
+    sets = (("base", base, NUMERIC_FEATURES), ("history", history, NUMERIC_FEATURES + HISTORY_FEATURES))
+    return reduce(DataFrame.unionByName, [
+        train_and_evaluate(spark, rows, ml.LOGISTIC, f"{store_root}/{name}", numeric).select(
+            F.lit(name).alias("feature_set"), *RESULT_COLUMNS[1:])
+        for name, rows, numeric in sets
+    ])
+
+
 def mortality_model_suite(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Train, evaluate and publish all three models on one shared split, then compare them.
 

@@ -15,18 +15,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from cohortlens.functions.dates import try_date
 from cohortlens.functions.missing import is_present
 from cohortlens.functions.text import parse_decimal
 from cohortlens.operators import evaluation as ev
 from cohortlens.operators import models as ml
+from cohortlens.operators import visits
 from cohortlens.operators.features import (
     DEFAULT_AS_OF, PATIENT_COLUMNS, VITALS, clean_patients, filter_vitals, reading_rank, usable_readings, vital_number,
 )
 from cohortlens.sources.workspace import staged
-from cohortlens.streaming.tables import KeyedUpdateLog, file_stream
+from cohortlens.streaming.tables import GroupedUpdateLog, KeyedUpdateLog, file_stream
 
 VITALS_TEXT_SCHEMA = StructType(
     [StructField("PATIENT", StringType())] + [StructField(alias, StringType()) for _, alias in VITALS]
@@ -206,3 +209,45 @@ def stream_mortality_scores(spark: SparkSession, folder: str, pattern: str, pati
     stream = file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
     run_until_caught_up(latest_vitals_state(stream), update, f"{out_root}/checkpoints/scores")
     return log.read(spark)
+
+
+ICU_DAY_SCHEMA = StructType([
+    StructField("encounter_id", StringType()), StructField("day", LongType()),
+    StructField("readings", ArrayType(StructType([StructField("at", LongType()), StructField("systolic", DoubleType())]))),
+])
+ALERT_SCHEMA = StructType([
+    StructField("encounter_id", StringType()), StructField("PATIENT", StringType()), StructField("kind", StringType()),
+    StructField("at", TimestampType()), StructField("value", DoubleType()),
+])
+
+
+def stream_icu_alerts(spark: SparkSession, folder: str, pattern: str, encounters: DataFrame, out_root: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the alerts of all intensive-care visits current while measurements arrive; return the alert table.
+
+    The state holds the distinct readings of each visit and day, so no key grows
+    with the length of a visit and repeated rows change nothing.  Each micro-batch
+    raises the alerts of the visits it touched anew: a late reading can end a
+    silence or show that the pressure was low before.
+    """
+    icu = staged(visits.open_icu_visits(encounters), "icu-visits")
+    days = KeyedUpdateLog(f"{out_root}/icu_days", ["encounter_id", "day"], ICU_DAY_SCHEMA)
+    log = GroupedUpdateLog(f"{out_root}/icu_alerts", ["encounter_id"], ALERT_SCHEMA)
+
+    def publish(touched: DataFrame, readings: DataFrame, batch_id: int) -> None:
+        # A row without a kind tells that the visit was looked at, so that withdrawn alerts go.
+        looked_at = touched.select("encounter_id", "PATIENT")
+        log.write_batch(looked_at.unionByName(visits.icu_alerts(touched, readings), allowMissingColumns=True), batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = days.write_batch(batch, batch_id).select("encounter_id").distinct()
+        readings = days.read(spark).join(changed, "encounter_id", "left_semi").select("encounter_id", F.inline("readings"))
+        publish(icu.join(changed, "encounter_id", "left_semi"), readings, batch_id + 1)
+
+    # Visits without any reading are silent too. A resumed job writes the same rows again, and later batches go first.
+    publish(icu, spark.createDataFrame([], "encounter_id string, at long, systolic double"), 0)
+    stream = file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
+    by_day = visits.icu_readings(icu, stream).groupBy("encounter_id", F.floor(F.col("at") / visits.DAY).alias("day")).agg(
+        F.collect_set(F.struct("at", "systolic")).alias("readings"))
+    run_until_caught_up(by_day, update, f"{out_root}/checkpoints/icu_alerts")
+    return log.read(spark).where("kind is not null")

@@ -57,3 +57,9 @@ def live_mortality_scores(spark: SparkSession, root: str, models_root: str | Non
         modeling.save_models(spark, modeling.split_features(spark, root), models_root, [ml.LOGISTIC])
     model = ml.load_model(ml.LOGISTIC, f"{models_root.rstrip('/')}/{ml.LOGISTIC.key}")
     return jobs.stream_mortality_scores(spark, root, "observations.parquet", load(spark, root, "patients"), model, out_root)
+
+
+def icu_alerts_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Alerts during intensive care, kept current over the streaming measurement log."""
+    out_root = out_root or new_work_dir(spark, "icu-alerts")
+    return jobs.stream_icu_alerts(spark, root, "observations.parquet", load(spark, root, "encounters"), out_root)

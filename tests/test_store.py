@@ -150,3 +150,22 @@ def test_display_name_is_the_text_of_the_model_line(spark):
     summaries = spark.createDataFrame([(str(i), f"Model: {n}\nAUC: 0.5") for i, n in enumerate(names)], "model_key string, content string")
     found = cmp.display_names(summaries, cmp.parse_summaries(summaries)).collect()
     assert {r["model_key"]: r["Model"] for r in found} == {str(i): n.strip() for i, n in enumerate(names)}
+
+
+def test_comparison_is_published_with_chart_values_and_replaced(spark, scratch_dir):
+    """Two runs share a display name; one summary is not text. A second comparison sees the changed store."""
+    folder = os.path.join(scratch_dir, "ml_outputs")
+    for key, text in (("a", "Model: Forest\nAUC: 0.5"), ("b", "Model: Forest\nAUC: 0.7"), ("c", "Accuracy: nan")):
+        write_text_object(spark, os.path.join(folder, key, "metrics_summary.txt"), text)
+    os.makedirs(os.path.join(folder, "d"))
+    with open(os.path.join(folder, "d", "metrics_summary.txt"), "wb") as file:
+        file.write(b"\xff\xfe")
+    for forest in (0.6, 0.8):
+        got = {(r["Metric"], r["Model"]): (r["Score"], r["n_models"]) for r in store.publish_model_comparison(spark, scratch_dir).collect()}
+        assert got.pop(("AUC", "Forest")) == (pytest.approx(forest), 2)
+        assert got == {("AUC", "C"): (None, 1), ("Accuracy", "C"): (None, 1), ("Accuracy", "Forest"): (None, 2)}
+        skipped = spark.read.parquet(os.path.join(scratch_dir, "comparison", "skipped_models")).collect()
+        assert [tuple(r) for r in skipped] == [("d", "not text")]
+        write_text_object(spark, os.path.join(folder, "a", "metrics_summary.txt"), "Model: Forest\nAUC: 0.9")
+    csv = spark.read.csv(os.path.join(scratch_dir, "comparison", "metrics_comparison.csv"), header=True)
+    assert csv.columns == ["Model", "Accuracy", "AUC"] and [r["AUC"] for r in csv.collect()] == ["0.9", "0.7", None]

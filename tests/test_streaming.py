@@ -1,7 +1,9 @@
 """Streaming jobs over files arriving in several batches, with a stop and restart in between."""
 
+import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluation as ev
@@ -10,6 +12,7 @@ from cohortlens.operators import models as ml
 from cohortlens.plans import cohort, modeling, runs
 from cohortlens.streaming import jobs, queries
 from cohortlens.streaming.incremental import BatchLoadedTable
+from cohortlens.streaming.tables import GroupedUpdateLog, KeyedUpdateLog
 from tests.conftest import data_dir
 
 
@@ -131,3 +134,70 @@ def test_live_scores_equal_batch_scores_after_a_stop(spark, scratch_dir):
     batch = {r["Id"]: r for r in ml.score(ml.fit_model(split.where("not is_test"), ml.LOGISTIC), split).collect()}
     for r in table.collect():
         assert abs(r["score"] - batch[r["Id"]]["score"]) < 1e-6 and r["prediction"] == batch[r["Id"]]["prediction"]
+
+
+def test_tables_read_from_a_snapshot_equal_those_from_all_batches(spark, scratch_dir):
+    """Seven batches, the third again after a failure; batch 0 gains a key when the job resumes."""
+    schema = spark.createDataFrame([], "k string, v int").schema
+    random = np.random.default_rng(1)
+    batches = [[(str(k), int(random.integers(99))) for k in random.choice(6, 3, replace=False)] for _ in range(7)]
+    for kind in (KeyedUpdateLog, GroupedUpdateLog):
+        log = kind(os.path.join(scratch_dir, kind.__name__), ["k"], schema, snapshot_every=3)
+        expected = {}
+        for i, rows in enumerate(batches):
+            expected.update(rows)
+            for _ in range(2 if i == 3 else 1):
+                log.write_batch(spark.createDataFrame(rows, schema), i)
+            assert dict(map(tuple, log.read(spark).collect())) == expected
+        assert log.history(spark).where("batch_id not in (0, 6)").count() == 0
+        log.write_batch(spark.createDataFrame([*batches[0], ("new", 1)], schema), 0)
+        assert dict(map(tuple, log.read(spark).collect())) == expected | {"new": 1}
+
+
+def _alerts_by_hand(visits, readings):
+    """Alerts of each visit from its readings in order of time."""
+    found = set()
+    for visit, patient, kind, start, stop in visits:
+        if kind != "icu" or (stop and stop <= start):
+            continue
+        own = [(at, name, value) for who, name, at, value in readings if who == visit and at >= start and (not stop or at <= stop)]
+        signs = sorted({start, *(at for at, _, _ in own), *([stop] if stop else [])})
+        for a, b in zip(signs, signs[1:]):
+            if b - a > dt.timedelta(hours=12):
+                found.add((visit, patient, "silence", a + dt.timedelta(hours=12), None))
+        pressure = {}
+        for at, name, value in own:
+            if name == "Systolic Blood Pressure":
+                pressure[at] = max(value, pressure.get(at, 0))
+        before = 999
+        for at in sorted(pressure):
+            if pressure[at] <= 100 < before:
+                found.add((visit, patient, "low pressure", at, float(pressure[at])))
+            before = pressure[at]
+    return found
+
+
+def test_icu_alerts_do_not_depend_on_batches_or_a_stop(spark, scratch_dir):
+    """Made-up visits over days; readings come in any order, some twice, half of them after a stop."""
+    random, day = np.random.default_rng(8), dt.datetime(2020, 3, 1)
+    seen = [("a", "p", "icu", day, day + dt.timedelta(days=9)), ("b", "p", "icu", day, None), ("c", "q", "wellness", day, None),
+            ("d", "q", "icu", day, day + dt.timedelta(hours=40)), ("e", "q", "icu", day, day), ("f", "q", "icu", day, None)]
+    readings = [
+        (str(random.choice(list("abce"))), str(random.choice(["Systolic Blood Pressure", "Heart rate"])),
+         day + dt.timedelta(hours=int(random.integers(-20, 260))), int(random.integers(90, 112)))
+        for _ in range(160)
+    ]
+    text = "%Y-%m-%dT%H:%M:%SZ"
+    encounters = spark.createDataFrame(
+        [(i, p, k, a.strftime(text), b.strftime(text) if b else "NA") for i, p, k, a, b in seen],
+        "Id string, PATIENT string, ENCOUNTERCLASS string, START string, STOP string")
+    rows = [(i, n, at.strftime(text), str(v)) for i, n, at, v in readings]
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for part in (rows[:40] + rows[:5], rows[40:80], rows[60:120], rows[120:]):
+        spark.createDataFrame(part, "ENCOUNTER string, DESCRIPTION string, DATE string, VALUE string").coalesce(2).write.mode(
+            "append").parquet(os.path.join(src, "observations.parquet"))
+        table = jobs.stream_icu_alerts(spark, src, "observations.parquet", encounters, out, max_files_per_trigger=1)
+    got = [tuple(r) for r in table.collect()]
+    expected = _alerts_by_hand(seen, readings)
+    assert len(got) == len(set(got)) and {(*r[:3], r[3].replace(tzinfo=None), r[4]) for r in got} == expected
+    assert {r[2] for r in expected} == {"silence", "low pressure"}
