@@ -64,6 +64,15 @@ def _content(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def _joinable(per_node: DataFrame) -> DataFrame:
+    """Values of an aggregate by ``a``, dealt once more so that joins on ``a`` can be split.
+
+    Adaptive execution splits a node with very many links only where both sides
+    of the join come straight from a shuffle, not from an aggregate.
+    """
+    return per_node.repartition(F.xxhash64("a"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for links ``(a, b)``; component is the smallest node reachable.
 
@@ -71,7 +80,7 @@ def components(links: DataFrame) -> DataFrame:
     in turn with larger and with all neighbours, until the links are stars.
     Rounds grow with the logarithm of a component, and each writes its links
     to the shared work folder. A node with many links is collapsed by partial
-    aggregates and never gathered in one place. Null ends and loops are ignored.
+    aggregates, and its joins are split over several tasks. Null ends and loops are ignored.
     """
     edges = staged(
         links.where("a is not null and b is not null and a <> b")
@@ -83,10 +92,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = both.where("b > a").join(_joinable(smallest), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("b"))
         small = (
-            large.join(least.withColumnRenamed("b", "m"), "a")
+            large.join(_joinable(least.withColumnRenamed("b", "m")), "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .where("a <> b")
             .unionByName(least)
