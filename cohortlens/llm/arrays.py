@@ -6,6 +6,7 @@ strings. Equal slices always get equal 64-bit hashes, in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -138,3 +139,11 @@ def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         held = [batch.slice(cut)]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def give_back() -> None:
+    """Return free memory to the system; worker processes are reused and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)

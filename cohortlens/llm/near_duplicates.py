@@ -82,6 +82,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 ],
                 ["id", "n_shingles", "print1", "print2", "signature"],
             )
+    arrays.give_back()
 
 
 def _links(batches: Iterator[pa.RecordBatch], column: str, linked) -> Iterator[pa.RecordBatch]:
@@ -101,6 +102,7 @@ def _links(batches: Iterator[pa.RecordBatch], column: str, linked) -> Iterator[p
         if found_a:
             a, b = np.concatenate(found_a), np.concatenate(found_b)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    arrays.give_back()
 
 
 def _matching(signatures: pa.ChunkedArray, matches: int) -> np.ndarray:
@@ -133,7 +135,12 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def _similar(texts: pa.ChunkedArray, size: int, percent: int) -> np.ndarray:
     """Which texts have shingle sets with a Jaccard similarity of ``percent`` or more."""
-    sets = shingle_sets(texts.to_pylist(), size)
+    sets = [
+        found
+        for chunk in texts.chunks
+        for start, end in arrays.slices(chunk)
+        for found in shingle_sets(chunk.slice(start, end - start).to_pylist(), size)
+    ]
     lengths = np.array([len(s) for s in sets])
     shared = shared_counts(sets)
     return (100 * shared >= percent * (lengths[:, None] + lengths[None, :] - shared)) & (shared > 0)

@@ -63,6 +63,7 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             offsets = np.searchsorted(row, np.arange(end - start + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, feature.view(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("grade").slice(start, end - start), lists], ["grade", "features"])
+    arrays.give_back()
 
 
 def fit_grades(
@@ -153,6 +154,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: GradeModel, text: str) ->
         columns["expected_grade"] = pa.array(chances.sum(axis=1))
         columns["grade_chances"] = pa.array(list(chances), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_pydict(columns)
+    arrays.give_back()
 
 
 def grade_documents(documents: DataFrame, model: GradeModel, text_column: str = "text") -> DataFrame:

@@ -163,6 +163,7 @@ def _index(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray) ->
         posted = _posted(ids, texts, size, common)
         if posted is not None:
             yield posted
+    arrays.give_back()
 
 
 def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -194,6 +195,7 @@ def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         later = (ids != ids[first]) | (starts > starts[first])
         found = _factors(ids[later], starts[later], ids[first[later]], starts[first[later]], size)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names)
+    arrays.give_back()
 
 
 def _source(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -264,6 +266,7 @@ def _cleaned(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Record
         arrays_out["n_words"] = pa.array(counts, pa.int64())
         arrays_out["n_removed"] = pa.array(removed, pa.int64())
         yield pa.RecordBatch.from_pydict(arrays_out)
+    arrays.give_back()
 
 
 def remove_repeats(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -31,6 +32,8 @@ _NONE = -1
 #: A change in the number of tokens, which is less than a token is long, as a positive number.
 _BITS = 12
 _ZERO, _MASK = 1 << 11, (1 << 12) - 1
+#: Seconds without another task after which a worker drops what it has compiled.
+IDLE_SECONDS = 3
 
 
 class TokenTransducer:
@@ -209,7 +212,17 @@ def counter(tokenizer_json: str) -> TokenCounter:
     return TokenCounter(tokenizer_json)
 
 
+_ending: list[threading.Timer] = []
+
+
+def _drop() -> None:
+    counter.cache_clear()
+    arrays.give_back()
+
+
 def _counted(batches: Iterator[pa.RecordBatch], text: str, tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    while _ending:
+        _ending.pop().cancel()
     count = counter(tokenizer_json)
     for batch in batches:
         total = np.zeros(batch.num_rows, np.int64)
@@ -217,6 +230,10 @@ def _counted(batches: Iterator[pa.RecordBatch], text: str, tokenizer_json: str)
             total[start:end] = count.counts(batch.column(text).slice(start, end - start).to_pylist())
         columns = {name: batch.column(name) for name in batch.schema.names}
         yield pa.RecordBatch.from_pydict(columns | {"n_tokens": pa.array(total)})
+    # The worker may next serve a job that needs the memory; a task that still counts keeps its counter.
+    _ending.append(threading.Timer(IDLE_SECONDS, _drop))
+    _ending[-1].daemon = True
+    _ending[-1].start()
 
 
 def with_token_counts(documents: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
