@@ -98,7 +98,11 @@ def fit_grades(
     lists = sample.column("features").combine_chunks()
     features = lists.flatten().to_numpy().view(np.uint32)
     lengths = np.diff(lists.offsets.to_numpy())
-    return _fitted(grade, np.repeat(np.arange(len(grade)), lengths), features, thresholds)
+    model = _fitted(grade, np.repeat(np.arange(len(grade)), lengths), features, thresholds)
+    # The sample was gathered here, and the jobs that follow need the memory.
+    del sample, lists, features, grade, lengths
+    arrays.give_back()
+    return model
 
 
 def _fitted(grade: np.ndarray, row: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> GradeModel:
