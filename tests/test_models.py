@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import forest
 from cohortlens.operators import models as ml
 from cohortlens.plans import modeling
 from tests.conftest import data_dir
@@ -141,3 +142,18 @@ def test_same_rows_give_the_same_forest_in_any_layout(spark):
         model = ml.fit_model(layout, ml.FOREST, num_trees=5)
         scores.append({r["Id"]: r["score"] for r in ml.score(model, people).collect()})
     assert scores[0] == scores[1]
+
+
+def test_forest_keeps_its_nodes_in_tables_and_splits_large_nodes_in_parts(spark, tmp_path, monkeypatch):
+    rows = [(i % 90, "F" if i % 2 else "M", "white", 20.0 + i % 17, 120.0, 80.0, 60.0 + i % 41, int(i % 90 > 50)) for i in range(2000)]
+    schema = "AGE int, GENDER string, RACE string, bmi double, systolic_bp double, diastolic_bp double, heart_rate double, label int"
+    people = spark.createDataFrame(rows, schema).withColumn("Id", F.lit("same"))
+    monkeypatch.setattr(forest, "BLOCK", 700)
+    fitted = ml.fit_model(people, ml.FOREST, num_trees=3)
+    trees = fitted.stage("classifier")
+    assert trees.subtrees.count() > 3 and trees.tops.count() > 3
+    assert trees.featureImportances.toArray().sum() == pytest.approx(1.0)
+    ml.save_pipeline(spark, fitted, str(tmp_path / "forest"))
+    scores = ml.score(ml.load_model(ml.FOREST, str(tmp_path / "forest")), people).collect()
+    assert len(scores) == 2000
+    assert sum(r["label"] == r["prediction"] for r in scores) > 1980
