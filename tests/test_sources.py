@@ -58,3 +58,24 @@ def test_null_profile_counts_tokens_only_in_text(spark):
     df = spark.createDataFrame([("NA", 1.0), ("x", None), ("x", 2.0), (None, 2.0)], "t string, d double")
     got = {r["column_name"]: (r["n_rows"], r["n_missing"], r["n_distinct"]) for r in exports.null_profile("t", df).collect()}
     assert got == {"t": (4, 2, 1), "d": (4, 1, 2)}
+
+
+def test_only_csv_files_with_line_breaks_in_fields_are_read_whole(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "patients.csv")
+    os.mkdir(folder)
+    # Made-up rows: 5,000 plain ones in one file, and two with line breaks and quotes in another.
+    with open(os.path.join(folder, "plain part.csv"), "w") as fh:
+        fh.write("Id,NAME\n" + "".join(f"p{i},\" name, {i}\"\n" for i in range(5000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        plain = read_table(spark, scratch_dir, "patients", "csv")
+        assert plain.rdd.getNumPartitions() > 2
+        assert {r["NAME"] for r in plain.collect()} == {f" name, {i}" for i in range(5000)}
+        with open(os.path.join(folder, "torn.csv"), "w") as fh:
+            fh.write('Id,NAME\na,"two\nlines"\nb,"a ""quote""\n\nand more"\n')
+        both = {r["Id"]: r["NAME"] for r in read_table(spark, scratch_dir, "patients", "csv").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(both) == 5002
+    assert both["a"] == "two\nlines" and both["b"] == 'a "quote"\n\nand more' and both["p7"] == " name, 7"
