@@ -73,9 +73,8 @@ def typed_observations(observations: DataFrame, patients: DataFrame) -> DataFram
     """The log with fields trimmed, tokens as null, a numeric value and a ``usable`` flag.
 
     A row is usable when it has a patient and a measurement name and the
-    patient is known.  The distinct patient ids are written first: adaptive
-    execution splits a patient with a large share of the log only where both
-    sides of the join are plain scans.
+    patient is known.  Each patient of the log is looked up once, and the log is
+    joined with the unknown ones only: these are few, so its rows stay where they are.
     """
     require_columns(observations, "observations", ("DATE", "PATIENT", "ENCOUNTER", "DESCRIPTION", "VALUE"))
 
@@ -84,9 +83,10 @@ def typed_observations(observations: DataFrame, patients: DataFrame) -> DataFram
         return F.when(~is_missing(t), t).alias(name)
 
     trimmed = observations.select(*[clean(c) for c in ("DATE", "PATIENT", "ENCOUNTER", "DESCRIPTION", "VALUE")])
-    ids = staged(patients.select(F.col("Id").alias("PATIENT")).distinct(), "patient-ids")
-    joined = trimmed.join(ids.withColumn("known", F.lit(True)), "PATIENT", "left")
-    usable = F.col("PATIENT").isNotNull() & F.col("DESCRIPTION").isNotNull() & F.col("known").isNotNull()
+    seen = trimmed.select("PATIENT").where("PATIENT is not null").distinct()
+    unknown = staged(seen.join(patients.select(F.col("Id").alias("PATIENT")), "PATIENT", "left_anti"), "unknown-patients")
+    joined = trimmed.join(unknown.withColumn("unknown", F.lit(True)), "PATIENT", "left")
+    usable = F.col("PATIENT").isNotNull() & F.col("DESCRIPTION").isNotNull() & F.col("unknown").isNull()
     return joined.select(
         "DATE", "PATIENT", "ENCOUNTER", "DESCRIPTION", "VALUE",
         parse_decimal(F.col("VALUE")).alias("value_num"), usable.alias("usable"),
