@@ -24,8 +24,14 @@ def row_copies(observations: DataFrame, columns=OBSERVATION_FIELDS) -> DataFrame
 
 
 def duplicate_rows(observations: DataFrame, columns=OBSERVATION_FIELDS) -> DataFrame:
-    """Rows that occur more than once, with how often."""
-    return row_copies(observations, columns).where(F.col("copies") > 1)
+    """Rows that occur more than once, with how often.
+
+    Rows are first counted by a hash, which takes far less memory than whole
+    rows; only those whose hash repeats are then compared exactly.
+    """
+    hashed = observations.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    return row_copies(hashed.join(repeated, "_hash", "left_semi"), columns).where(F.col("copies") > 1)
 
 
 def quality_report(observations: DataFrame, patients: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cohortlens.operators import features as feat
+from cohortlens.operators import quality
 from cohortlens.sources import exports
 from cohortlens.sources.tables import read_table
 
@@ -79,3 +80,17 @@ def test_only_csv_files_with_line_breaks_in_fields_are_read_whole(spark, scratch
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(both) == 5002
     assert both["a"] == "two\nlines" and both["b"] == 'a "quote"\n\nand more' and both["p7"] == " name, 7"
+
+
+def test_log_is_typed_and_its_copies_are_found_without_moving_its_rows(spark):
+    log = spark.createDataFrame(
+        [("d", p, "e", "c", "1", "Heart rate", "80", "/min", "numeric") for p in ("a", "a", None, None, "b", " a")],
+        "DATE string, PATIENT string, ENCOUNTER string, CATEGORY string, CODE string, DESCRIPTION string, VALUE string, UNITS string, TYPE string",
+    )
+    typed = exports.typed_observations(log, spark.createDataFrame([("a",), ("z",)], "Id string"))
+    assert "SortMergeJoin" not in typed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((str(r["PATIENT"]), r["usable"]) for r in typed.collect()) == [
+        ("None", False), ("None", False), ("a", True), ("a", True), ("a", True), ("b", False)]
+    copies = quality.duplicate_rows(log)
+    assert "xxhash64" in copies._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((str(r["PATIENT"]), r["copies"]) for r in copies.collect()) == [("None", 2), ("a", 2)]
