@@ -130,3 +130,11 @@ def test_registered_jobs_run_on_odd_tables(spark):
     orders = history.diagnosis_sequences(spark, root)
     assert orders.where("size(codes) < 2 or patients < 2 or share < 0.005").count() == 0
     assert history.active_conditions_at_visit(spark, root).where("days < 0").count() == 0
+
+
+@pytest.mark.parametrize("counts", [[3, 1, 6, 2], [3000, 1000, 6000, 2000]])
+def test_samples_of_a_run_have_its_size_and_shares(counts):
+    drawn = np.concatenate([ev._drawn(np.array(counts), np.random.default_rng(seed)) for seed in range(30)])
+    assert (drawn.sum(axis=1) == sum(counts)).all()
+    assert drawn.mean(axis=0) == pytest.approx(counts, rel=0.1)
+    assert drawn.var(axis=0) == pytest.approx([n * (1 - n / sum(counts)) for n in counts], rel=0.15)
