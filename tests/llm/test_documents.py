@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import arrays, decontamination, graph, near_duplicates, repeated_passages
 from cohortlens.llm.decontamination import benchmark_overlaps, without_benchmark
-from cohortlens.llm.membership import likely_among
+from cohortlens.llm.membership import filter_bits, likely_among
 from cohortlens.llm.packing import LENGTHS, best_fit, pack
 from cohortlens.llm.quality import fit_grades, grade_documents
 
@@ -266,3 +266,7 @@ def test_membership_filter_never_leaves_out_a_member(spark):
     ids = {r.id for r in passed.collect()}
     assert set(range(0, 50_000, 7)) <= ids and len(ids) < 7143 + 100
     assert spark.range(9).where(likely_among(F.col("id"), members.limit(0), "node")).count() == 0
+
+
+def test_membership_filter_is_small_for_few_members():
+    assert [filter_bits(n) // 8 for n in (0, 500, 100_000, 10**9)] == [4096, 4096, 1 << 20, 1 << 23]
