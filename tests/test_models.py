@@ -1,5 +1,7 @@
 """Model checks: the logistic fit against an exact Newton solve, tree models on the planted signal."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +159,14 @@ def test_forest_keeps_its_nodes_in_tables_and_splits_large_nodes_in_parts(spark,
     scores = ml.score(ml.load_model(ml.FOREST, str(tmp_path / "forest")), people).collect()
     assert len(scores) == 2000
     assert sum(r["label"] == r["prediction"] for r in scores) > 1980
+
+
+def test_models_are_fitted_side_by_side(spark):
+    """Each job waits until the jobs of all other models have begun."""
+    begun = threading.Barrier(len(ml.MODELS), timeout=60)
+
+    def job(spec):
+        begun.wait()
+        return spec.key
+
+    assert modeling.for_each_model(spark, job) == list(ml.MODELS)
