@@ -91,9 +91,8 @@ def run_roc_series(spark: SparkSession, root: str) -> DataFrame:
     return ev.roc_series(ev.roc_curve(rows, BY), ev.roc_auc(rows, BY), BY)
 
 
-def _summaries(rows: DataFrame) -> DataFrame:
+def _summaries(rows: DataFrame, auc: DataFrame) -> DataFrame:
     metrics = ev.binary_metrics(ev.confusion_counts(rows, BY, CARRY), BY, CARRY)
-    auc = ev.roc_auc(rows, BY)
     return metrics.join(auc, BY).select(
         *BY, *CARRY,
         ev.summary_text(F.col("model_key"), F.col("accuracy"), F.col("precision"), F.col("recall"),
@@ -103,7 +102,8 @@ def _summaries(rows: DataFrame) -> DataFrame:
 
 def run_metrics_summary_text(spark: SparkSession, root: str) -> DataFrame:
     """The six-line stored summary text of each run."""
-    return _summaries(scored(spark, root)).select(*BY, "summary")
+    rows = scored(spark, root)
+    return _summaries(rows, ev.roc_auc(rows, BY)).select(*BY, "summary")
 
 
 def publish_run_summaries(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -121,11 +121,13 @@ def publish_run_summaries(spark: SparkSession, root: str, store_root: str | None
     rows = staged(rows.join(latest, ["model_key", "run_id"], "left_semi"), "latest-runs")
 
     path = F.concat(F.lit("ml_outputs/"), F.col("model_key"), F.lit("/metrics_summary.txt"))
-    summaries = staged(_summaries(rows).select("model_key", path.alias("path"), "summary"), "summaries")
+    areas = staged(ev.roc_auc(rows, BY, CARRY), "areas")
+    auc = areas.select(*BY, "auc")
+    summaries = staged(_summaries(rows, auc).select("model_key", path.alias("path"), "summary"), "summaries")
     keys = [r["model_key"] for r in summaries.select("model_key").collect()]  # names of folders only
     grid = ev.confusion_grid(ev.confusion_counts(rows, BY, CARRY), [*BY, *CARRY])
     publish_tables(grid, "model_key", keys, store_root, "confusion_grid")
-    series = ev.roc_series(ev.roc_curve(rows, BY), ev.roc_auc(rows, BY), BY).join(rows.select(*BY, *CARRY).distinct(), BY)
+    series = ev.roc_series(ev.roc_curve(rows, BY), auc, BY).join(areas.select(*BY, *CARRY), BY)
     publish_tables(series, "model_key", keys, store_root, "roc_series")
-    publish_texts(summaries, "model_key", "summary", store_root, "metrics_summary.txt")
+    publish_texts(summaries, "model_key", keys, "summary", store_root, "metrics_summary.txt")
     return summaries

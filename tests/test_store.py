@@ -6,6 +6,7 @@ import pytest
 
 from cohortlens.operators import comparison as cmp
 from cohortlens.plans import runs, store
+from cohortlens.sources import store as sources_store
 from cohortlens.sources.store import store_listing, write_text_object
 from tests.conftest import data_dir
 
@@ -145,6 +146,20 @@ def test_publishing_takes_as_many_jobs_for_any_number_of_models_and_replaces_old
     assert abs(jobs[1] - jobs[0]) <= 3, jobs
 
 
+def test_published_tables_have_one_file_a_folder_in_any_number_of_writes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sources_store, "FOLDERS_PER_WRITE", 3)
+    keys = [f"m{i}" for i in range(10)]
+    rows = spark.range(400).selectExpr("id", "concat('m', id % 10) AS model_key").repartition(5)
+    sources_store.publish_tables(rows, "model_key", keys, scratch_dir, "ids")
+    sources_store.publish_texts(rows.where("id < 10"), "model_key", keys, "model_key", scratch_dir, "name.txt")
+    for i, key in enumerate(keys):
+        folder = os.path.join(scratch_dir, "ml_outputs", key)
+        assert len([f for f in os.listdir(os.path.join(folder, "ids")) if f.endswith(".parquet")]) == 1
+        assert sorted(r["id"] for r in spark.read.parquet(os.path.join(folder, "ids")).collect()) == list(range(i, 400, 10))
+        with open(os.path.join(folder, "name.txt")) as file:
+            assert file.read() == f"{key}\n"
+
+
 def test_display_name_is_the_text_of_the_model_line(spark):
     names = ["42", "1e3", "nan", " My  model "]
     summaries = spark.createDataFrame([(str(i), f"Model: {n}\nAUC: 0.5") for i, n in enumerate(names)], "model_key string, content string")
