@@ -82,6 +82,27 @@ def test_only_csv_files_with_line_breaks_in_fields_are_read_whole(spark, scratch
     assert both["a"] == "two\nlines" and both["b"] == 'a "quote"\n\nand more' and both["p7"] == " name, 7"
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_file_with_line_breaks_in_fields_is_read_in_parts(spark, scratch_dir, end):
+    # Made-up notes: line breaks, blank lines, quotes, commas and spaces within fields, some of them across parts.
+    notes = {f"p{i}": (f" note, {i}", f'two "quoted"\n\n lines, {i} ', f"plain {i}", None)[i % 4] for i in range(4000)}
+    notes["long"] = "a line\n" * 3000 + "end"
+    quoted = {k: "" if v is None else '"' + v.replace('"', '""').replace("\n", end) + '"' for k, v in notes.items()}
+    with open(os.path.join(scratch_dir, "notes.csv"), "w", newline="") as fh:
+        fh.write(end.join([f'"first{end}name",Id,NOTE', *(f"x,{k},{v}" for k, v in quoted.items()), "", ""]))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        table = read_table(spark, scratch_dir, "notes", "csv")
+        rows = table.collect()
+        tasks = spark.read.parquet(*table.inputFiles()).select("block").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert table.columns[1:] == ["Id", "NOTE"] and len(rows) == len(notes)
+    assert {r["Id"]: r["NOTE"] for r in rows} == notes
+    assert tasks > 5
+
+
 def test_log_is_typed_and_its_copies_are_found_without_moving_its_rows(spark):
     log = spark.createDataFrame(
         [("d", p, "e", "c", "1", "Heart rate", "80", "/min", "numeric") for p in ("a", "a", None, None, "b", " a")],
