@@ -120,11 +120,14 @@ def test_boosted_importances_rank_every_slot(spark):
     assert sorted(r["feature"] for r in imp) == sorted(r["feature"] for r in slots)
 
 
-def test_test_set_predictions_cover_the_shared_test_split(spark):
+def test_test_set_predictions_cover_the_shared_test_split(spark, monkeypatch):
     from cohortlens.plans import cohort
 
     root = data_dir("sf0.001")
+    scored, score = [], ml.score
+    monkeypatch.setattr(ml, "score", lambda model, rows, **kept: scored.append(rows) or score(model, rows, **kept))
     preds = modeling.test_set_predictions(spark, root).collect()
+    assert [rows.count() for rows in scored] == [21] * len(ml.MODELS)
     test_ids = sorted(r["Id"] for r in cohort.train_test_split(spark, root).where("is_test").collect())
     by_model = {}
     for r in preds:
